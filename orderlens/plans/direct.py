@@ -118,3 +118,58 @@ def soft_delete_direct_orders(spark, folder, out_dir: str | None = None) -> Data
 
 
 
+
+
+def apply_direct_changes(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Direct orders after create and update requests (defaults, rules, ids, item replacement).
+
+    With ``out_dir`` the new ``direct_orders`` and ``direct_items`` tables and
+    the rejected requests (with every broken rule) are written there.
+    """
+    from orderlens.operators.direct_changes import apply_direct_changes as apply
+
+    t = Tables(spark, folder)
+    orders, items, rejected = apply(t.direct_orders, t.direct_items, t.edit_requests)
+    if out_dir:
+        orders.drop("created").write.mode("overwrite").parquet(f"{out_dir}/direct_orders")
+        items.write.mode("overwrite").parquet(f"{out_dir}/direct_items")
+        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    counts = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
+    return (orders.join(counts, "order_id", "left")
+            .select("order_id", "order_status", "payment_status", "priority", "cod_amount",
+                    F.coalesce("item_count", F.lit(0)).alias("item_count"), "created"))
+
+
+def book_shipments(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Carrier booking replies written onto the live direct orders they booked."""
+    from orderlens.operators.courier import apply_bookings, booking_results
+
+    t = Tables(spark, folder)
+    updated = apply_bookings(t.direct_orders, booking_results(t.courier_replies))
+    if out_dir:
+        updated.drop("booked").write.mode("overwrite").parquet(f"{out_dir}/direct_orders")
+    return updated.where(F.col("booked")).select("order_id", "awb", "courier_order_id", "courier_status",
+                                                 "manifested_at", "order_status")
+
+
+def bulk_dispatch_report(spark, folder, out_dir: str | None = None) -> DataFrame:
+    """Outcome of each attempted carrier booking: success or the first reason it failed."""
+    from orderlens.operators.courier import booking_results, dispatch_outcomes
+
+    t = Tables(spark, folder)
+    live = D.live(t.direct_orders)
+    ready = D.readiness(D.with_items(live, t.direct_items)).select("order_id", "ready")
+    out = dispatch_outcomes(booking_results(t.courier_replies), live, ready)
+    if out_dir:
+        out.agg(F.count(F.lit(1)).alias("requested"), F.count_if(F.col("outcome") == "success").alias("success"),
+                F.count_if(F.col("outcome") != "success").alias("failed")
+                ).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return out
+
+
+def postcode_lookup(spark, folder) -> DataFrame:
+    """Carrier postcode replies read into one serviceability answer each."""
+    from orderlens.operators.courier import postcode_answers
+
+    t = Tables(spark, folder)
+    return postcode_answers(t.courier_replies, t.state_followups)
