@@ -250,7 +250,7 @@ def executive_summary(rollup: DataFrame) -> DataFrame:
 
 def issue_distribution(rollup: DataFrame) -> DataFrame:
     """Each order in the first of Returned, Safety Claimed, Other Issues, No Issues."""
-    returned = F.col("order_status") == "returned"
+    returned = F.coalesce(F.col("order_status") == "returned", F.lit(False))
     claimed = ~returned & F.col("claimed")
     issue = ~returned & ~F.col("claimed") & F.col("issue")
     agg = rollup.agg(
