@@ -87,10 +87,11 @@ PERIOD_MISSING_INPUTS = f"""
 WITH {PERIODS},
 rl AS (SELECT l.*, {ORDER_TIME} AS t FROM mp_lines l JOIN mp_orders o USING (order_id)
        WHERE NOT coalesce(l.is_discount_line, false))
-SELECT p.period, count(*) FILTER (WHERE {MISSING.replace('l.', 'rl.')}) AS missing_lines,
+SELECT p.period, count(rl.order_id) FILTER (WHERE {MISSING.replace('l.', 'rl.')}) AS missing_lines,
        count(rl.order_id) AS total_lines,
        CASE WHEN count(rl.order_id) = 0 THEN 0.0
-            ELSE CAST(count(*) FILTER (WHERE {MISSING.replace('l.', 'rl.')}) AS DOUBLE) / count(rl.order_id) * 100
+            ELSE CAST(count(rl.order_id) FILTER (WHERE {MISSING.replace('l.', 'rl.')}) AS DOUBLE)
+                 / count(rl.order_id) * 100
        END AS missing_rate
 FROM periods p LEFT JOIN rl ON rl.t >= p.s AND rl.t < p.e
 GROUP BY p.ord, p.period
