@@ -53,3 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
+
+
+def materialize(df, name: str):
+    """Write ``df`` under the shared folder and read it back, cutting its lineage.
+
+    Each call writes a new folder (``<shared>/materialized/<name>-<uuid>``), so
+    a path being read is never overwritten.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
