@@ -3,8 +3,9 @@
 A window with ``orderBy`` but no ``partitionBy`` moves a whole table into one
 task. ``ordered_rank`` numbers rows of a total order without doing that: the
 rows are range-partitioned on the sort key, each partition is sorted and
-numbered locally, and a per-partition offset (one row per partition, so its
-size is bounded by the partition count) is added back.
+numbered locally and written once to the shared folder, and a per-partition
+offset (one row per partition, so its size is bounded by the partition count)
+is added back.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from orderlens.session import materialize
+
 _PART = "_rank_part"
 _LOCAL = "_rank_local"
 
@@ -30,6 +33,11 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     tagged = (ordered
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)))
+    # Range boundaries come from sampling, so two evaluations of the plan may
+    # cut the rows differently. Writing the numbered rows once makes the
+    # partition sizes and the local numbers come from the same cut, and the
+    # written copy survives the loss of an executor.
+    tagged = materialize(tagged, "ranked")
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
