@@ -41,12 +41,14 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def normalise(value):
     if isinstance(value, float):
         return round(value, 6)
+    if isinstance(value, dict):
+        return tuple(normalise(v) for v in value.values())
+    if hasattr(value, "asDict"):
+        return tuple(normalise(v) for v in value)
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if getattr(value, "tzinfo", None) is not None:
         return value.replace(tzinfo=None)
-    if hasattr(value, "asDict"):
-        return tuple(normalise(v) for v in value)
     return value
 
 
