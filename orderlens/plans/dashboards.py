@@ -2,8 +2,9 @@
 
 ``*_panels`` return a ``dict`` of panel name to DataFrame for callers that
 render panels separately. The registered jobs return one long DataFrame,
-``(panel, row_no, row)``, with each panel row as JSON text, so a refresh is
-one Spark job whose shared scans and shuffles are planned together.
+``(panel, row_no, row)``, with each panel row as JSON text. The per-order
+rollup that most panels read is built once per refresh and written to the
+shared folder, so it is neither recomputed per panel nor lost with an executor.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from orderlens.operators import operations as O
 from orderlens.operators import reports as R
 from orderlens.operators.rollup import Scope, order_rollup, scoped_orders, scoped_real_lines
 from orderlens.plans.settings import DEFAULT, ReportSettings
+from orderlens.session import materialize
 from orderlens.sources.tables import Tables
 
 
@@ -44,7 +46,8 @@ def long_form(panels: dict[str, DataFrame]) -> DataFrame:
 
 def executive_panels(t: Tables, settings: ReportSettings = DEFAULT, scope: Scope | None = None) -> dict:
     scope = scope or Scope(rng=settings.year)
-    rollup = order_rollup(t.mp_orders, t.mp_lines, scope)
+    # Most panels read the rollup; it is built once and written to the shared folder.
+    rollup = materialize(order_rollup(t.mp_orders, t.mp_lines, scope), "order_rollup")
     scoped = scoped_orders(t.mp_orders, scope, t.mp_lines)
     lines = scoped_real_lines(t.mp_lines, scoped)
     return {
@@ -64,7 +67,7 @@ def executive_panels(t: Tables, settings: ReportSettings = DEFAULT, scope: Scope
 
 def _flag_panels(t: Tables, kind: R.FlagKind, settings: ReportSettings, scope: Scope | None) -> dict:
     scope = scope or Scope(rng=settings.year)
-    rollup = order_rollup(t.mp_orders, t.mp_lines, scope)
+    rollup = materialize(order_rollup(t.mp_orders, t.mp_lines, scope), "order_rollup")
     lines = scoped_real_lines(t.mp_lines, scoped_orders(t.mp_orders, scope, t.mp_lines))
     return {
         "trend": R.event_trend(rollup, kind, scope.rng, "week" if kind is R.RETURNS else "month"),
