@@ -66,7 +66,9 @@ def _entry_fields(entry: Column) -> Column:
     """Merge a nested ``postal_code`` object over the entry's own keys."""
     nested_text = entry["postal_code"]
     nested = F.when(F.trim(nested_text).startswith("{"), F.from_json(nested_text, TEXT_MAP))
-    own = F.map_filter(entry, lambda k, _: ~F.coalesce(F.array_contains(F.map_keys(nested), k), F.lit(False)))
+    # The nested object itself is not a postcode value.
+    own = F.map_filter(entry, lambda k, _: (k != "postal_code")
+                       & ~F.coalesce(F.array_contains(F.map_keys(nested), k), F.lit(False)))
     return F.when(nested.isNull(), entry).otherwise(F.map_concat(own, nested))
 
 
