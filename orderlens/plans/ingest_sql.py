@@ -136,3 +136,57 @@ SELECT d.order_id, trim(d.customer_name) AS name, trim(d.mobile) AS mobile, trim
 FROM direct_orders d JOIN ready r USING (order_id) LEFT JOIN i USING (order_id)
 WHERE r.ready
 """
+
+ORDER_DETAIL_TEXT = "WITH cat AS (" + CATALOG + """),
+l AS (SELECT l.order_id, l.pos, l.line_id, l.sku,
+             CASE WHEN l.quantity IS NULL OR l.quantity = 0 THEN 1.0 ELSE l.quantity END AS q,
+             c.width_in_inches AS wi, c.length_in_inches AS li, c.thickness AS th
+      FROM mp_lines l LEFT JOIN cat c ON c.sku = upper(trim(replace(l.sku, chr(65279), '')))
+      WHERE NOT coalesce(l.is_discount_line, false) AND l.sku IS NOT NULL AND l.sku <> ''),
+t AS (SELECT order_id, pos, line_id,
+        '(Qty:' || CASE WHEN q = floor(q) THEN CAST(CAST(q AS BIGINT) AS VARCHAR) ELSE printf('%.1f', q) END ||
+        CASE WHEN wi > 0 AND li > 0 THEN ', ' ||
+               CASE WHEN wi = floor(wi) THEN CAST(CAST(wi AS BIGINT) AS VARCHAR) ELSE printf('%.1f', wi) END || ' x ' ||
+               CASE WHEN li = floor(li) THEN CAST(CAST(li AS BIGINT) AS VARCHAR) ELSE printf('%.1f', li) END || ' Inch' ||
+               CASE WHEN th IS NOT NULL AND th <> '' THEN ', ' || th || ' thick)' ELSE ')' END
+             ELSE ', SKU: ' || sku || ')' END AS piece
+      FROM l)
+SELECT order_id, string_agg(piece, ', ' ORDER BY pos, line_id) AS details FROM t GROUP BY order_id
+"""
+
+BOOKINGS = """
+WITH r AS (SELECT DISTINCT reply_id, received_at, trim(order_id) AS order_id, http_status, body FROM courier_replies
+           WHERE kind = 'booking'),
+b AS (SELECT r.*, json_valid(body) AS ok_json,
+             CASE WHEN json_valid(body) THEN json_extract(body, '$.packages[0]') END AS pkg,
+             CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.success') AS BOOLEAN) END AS success,
+             CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error') END AS err
+      FROM r),
+f AS (SELECT *, http_status >= 400 OR NOT ok_json
+                OR (NOT coalesce(success, false) AND pkg IS NULL AND coalesce(trim(err), '') <> '') AS failed
+      FROM b)
+"""
+
+BOOK_SHIPMENTS = BOOKINGS + """
+, ok AS (SELECT * FROM f WHERE NOT failed
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, reply_id DESC) = 1)
+SELECT d.order_id, nullif(trim(json_extract_string(ok.pkg, '$.waybill')), '') AS awb,
+       coalesce(nullif(trim(json_extract_string(ok.pkg, '$.refnum')), ''), ok.order_id) AS courier_order_id,
+       coalesce(nullif(trim(json_extract_string(ok.pkg, '$.status')), ''),
+                nullif(array_to_string(list_filter(CAST(coalesce(json_extract(ok.pkg, '$.remarks'), '[]') AS VARCHAR[]),
+                                                   lambda x: x IS NOT NULL AND trim(x) <> ''), '; '), ''),
+                'submitted') AS courier_status,
+       CASE WHEN ok.pkg IS NOT NULL THEN ok.received_at END AS manifested_at, 'forwarded' AS order_status
+FROM direct_orders d JOIN ok USING (order_id) WHERE d.deleted_at IS NULL
+"""
+
+BULK_DISPATCH_REPORT = BOOKINGS + """
+, last AS (SELECT * FROM f WHERE order_id IS NOT NULL AND order_id <> ''
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, reply_id DESC) = 1),
+ready AS (""" + SHIPMENT_READINESS + """)
+SELECT l.order_id,
+       CASE WHEN d.order_id IS NULL THEN 'not_found' WHEN NOT coalesce(ready.ready, false) THEN 'not_ready'
+            WHEN l.failed THEN 'carrier_error' ELSE 'success' END AS outcome
+FROM last l LEFT JOIN (SELECT order_id FROM direct_orders WHERE deleted_at IS NULL) d USING (order_id)
+LEFT JOIN ready USING (order_id)
+"""
