@@ -173,3 +173,10 @@ def postcode_lookup(spark, folder) -> DataFrame:
 
     t = Tables(spark, folder)
     return postcode_answers(t.courier_replies, t.state_followups)
+
+
+def direct_order_export_rows(spark, folder) -> DataFrame:
+    """The 35 export columns of every live direct order as text, as the CSV export writes them."""
+    t = Tables(spark, folder)
+    rows = D.export_frame(D.with_items(D.live(t.direct_orders), t.direct_items))
+    return rows.drop("_created")

@@ -102,3 +102,23 @@ SELECT envelope_id, pos, json_extract_string(o, '$.external_order_id') AS order_
 WHERE json_extract_string(o, '$.external_order_id') IS NULL
    OR json_extract_string(o, '$.external_order_id') NOT IN (SELECT order_id FROM known)
 """
+
+IMPORT_REPORT = ELEMENTS + """
+, lines AS (SELECT count(*) AS n FROM el, unnest(CAST(coalesce(json_extract(el.o, '$.products'), '[]') AS JSON[])) AS p(v))
+SELECT count(*) AS orders_fetched,
+       count(DISTINCT nullif(json_extract_string(o, '$.external_order_id'), '')) AS orders_upserted,
+       (SELECT n FROM lines) AS lines,
+       count(*) FILTER (WHERE nullif(json_extract_string(o, '$.external_order_id'), '') IS NULL)
+         + (SELECT count(*) FROM feed_envelopes
+            WHERE NOT json_valid(body) OR coalesce(json_extract_string(body, '$.status'), '') <> 'SUCCESS') AS errors
+FROM el
+"""
+
+FEED_REJECTS = """
+SELECT envelope_id, fetched_at, origin,
+       CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+            ELSE 'status ' || coalesce(json_extract_string(body, '$.status'), 'missing') END AS reject_reason,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error_code') END AS error_code,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error_message') END AS error_message
+FROM feed_envelopes WHERE NOT json_valid(body) OR coalesce(json_extract_string(body, '$.status'), '') <> 'SUCCESS'
+"""

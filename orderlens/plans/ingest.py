@@ -48,7 +48,7 @@ def feed_batch(envelopes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return I.feed_orders(elements), I.feed_lines(elements), rejected_envelopes(parsed)
 
 
-def import_report(orders: DataFrame, lines: DataFrame, rejected: DataFrame) -> DataFrame:
+def _report(orders: DataFrame, lines: DataFrame, rejected: DataFrame) -> DataFrame:
     """Orders fetched, orders upserted, lines and errors of one import."""
     o = orders.agg(F.count(F.lit(1)).alias("orders_fetched"),
                    F.count_distinct("order_id").alias("orders_upserted"),
@@ -67,7 +67,7 @@ def import_tables(t: Tables, envelopes: DataFrame, stored_orders: DataFrame, sto
     orders = I.merge_orders(stored_orders, fed_orders, t.priority_rules, as_of)
     lines = I.merge_lines(stored_lines, good_lines, catalog(t), as_of)
     return {"mp_orders": orders, "mp_lines": lines, "rejected": rejected,
-            "report": import_report(fed_orders, fed_lines, rejected), "fed_orders": fed_orders}
+            "report": _report(fed_orders, fed_lines, rejected), "fed_orders": fed_orders}
 
 
 def import_order_feed(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -193,3 +193,27 @@ def contact_sheet(spark: SparkSession, folder: str, known_phones: DataFrame | No
             phones = phones.unionByName(known_phones.select("phone"))
         _write(out_dir, known_phones=phones.distinct())
     return sheet.drop("_t")
+
+
+def import_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of one feed import: orders fetched, orders upserted, lines and errors."""
+    fed_orders, fed_lines, rejected = feed_batch(Tables(spark, folder).feed_envelopes)
+    return _report(fed_orders, fed_lines, rejected)
+
+
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed pages rejected whole (invalid JSON or a status other than SUCCESS), with the reason."""
+    return rejected_envelopes(parse_envelopes(Tables(spark, folder).feed_envelopes))
+
+
+def order_sku_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, its real lines' SKUs in feed order, ``SKU (xq)`` when more than one unit."""
+    return X.order_sku_list(Tables(spark, folder).mp_lines)
+
+
+def fill_main_product(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stored orders with the main-product columns taken from their first real line."""
+    t = Tables(spark, folder)
+    r = I.main_product(t.mp_orders, t.mp_lines)
+    _write(out_dir, mp_orders=r.drop("filled"))
+    return r.select("order_id", "main_product_name", "main_sku", "main_price_brutto", "filled")

@@ -190,3 +190,20 @@ SELECT l.order_id,
 FROM last l LEFT JOIN (SELECT order_id FROM direct_orders WHERE deleted_at IS NULL) d USING (order_id)
 LEFT JOIN ready USING (order_id)
 """
+
+ORDER_SKU_LIST = """
+SELECT order_id, string_agg(CASE WHEN quantity > 1 THEN sku || ' (x' ||
+         CASE WHEN quantity = floor(quantity) THEN CAST(CAST(quantity AS BIGINT) AS VARCHAR)
+              ELSE CAST(quantity AS VARCHAR) END || ')' ELSE sku END, ', ' ORDER BY pos, line_id) AS skus
+FROM mp_lines WHERE NOT coalesce(is_discount_line, false) AND sku IS NOT NULL AND sku <> '' GROUP BY order_id
+"""
+
+FILL_MAIN_PRODUCT = """
+WITH f AS (SELECT order_id, name, sku, price_brutto FROM mp_lines WHERE NOT coalesce(is_discount_line, false)
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY pos, line_id) = 1)
+SELECT o.order_id, CASE WHEN f.order_id IS NULL THEN o.main_product_name ELSE f.name END AS main_product_name,
+       CASE WHEN f.order_id IS NULL THEN o.main_sku ELSE f.sku END AS main_sku,
+       CASE WHEN f.order_id IS NULL THEN o.main_price_brutto ELSE f.price_brutto END AS main_price_brutto,
+       f.order_id IS NOT NULL AS filled
+FROM mp_orders o LEFT JOIN f USING (order_id)
+"""

@@ -123,3 +123,10 @@ def repeat_customers_by_address(spark, folder) -> DataFrame:
     """Groups of two or more orders to the same normalised address."""
     t = Tables(spark, folder)
     return CU.repeat_by_address(t.mp_orders, t.mp_lines)
+
+
+def repeat_returning_customers_by_phone(spark, folder) -> DataFrame:
+    """Groups of two or more orders from the same phone digits, counting only orders with a
+    return-flagged line (discount lines too), as the returns page lists repeat returners."""
+    t = Tables(spark, folder)
+    return CU.repeat_by_phone(t.mp_orders, t.mp_lines, returns_only=True)
