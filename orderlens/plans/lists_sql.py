@@ -221,10 +221,10 @@ FROM q
 """
 
 
-def _repeat(key: str, display: str) -> str:
+def _repeat(key: str, display: str, where: str = "true") -> str:
     return f"""
 WITH m AS (SELECT {key} AS key, order_id, coalesce(date_confirmed, date_add) AS t, {display} AS display
-           FROM mp_orders),
+           FROM mp_orders WHERE {where}),
 m2 AS (SELECT * FROM m WHERE key IS NOT NULL),
 g AS (SELECT key, count(*) AS group_size, arg_max(display, (t, order_id)) AS display_name FROM m2 GROUP BY key
       HAVING count(*) >= 2),
@@ -285,3 +285,7 @@ SELECT CAST(top.rank AS INTEGER) AS rank, top.order_id, coalesce(it.items, []) A
        (SELECT count(*) FROM live) AS total_orders
 FROM top LEFT JOIN it USING (order_id)
 """
+
+REPEAT_RETURNING_CUSTOMERS_BY_PHONE = _repeat(
+    "nullif(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g'), '')", "trim(phone)",
+    "order_id IN (SELECT order_id FROM mp_lines WHERE return_initiated)")
