@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, functions as F
 
 from orderlens.functions import columns as C
 from orderlens.functions.periods import local_date
+from orderlens.operators.lists import compare
 from orderlens.operators.ranking import ordered_rank
 
 REVIEW_STATUSES = ("not-requested", "requested", "received-review")
@@ -101,3 +103,61 @@ def upsert_intents(intents: DataFrame, changes: DataFrame) -> tuple[DataFrame, D
         F.when(changed, F.col("_last.updated_at")).otherwise(F.col("updated_at")).alias("updated_at"))
     written = changes.groupBy("request_id").agg(F.count_distinct("order_id").alias("orders_written"))
     return table, written
+
+
+@dataclass(frozen=True)
+class QueueFilters:
+    """Filters of the review queue; every given test must hold.
+
+    ``states`` and ``statuses`` are lists of state codes or names and review
+    request statuses. ``confidence`` is ``(op, value)`` with ``op`` defaulting
+    to ``gte``. The line tests (``quantity``, ``is_round``, ``thickness``,
+    ``special``) each look at real lines and may be met by different lines.
+    ``search`` is a wildcard on order id, phone or customer (``search_in``:
+    ``order_id``, ``phone``, ``customer`` or ``all``).
+    """
+
+    states: tuple[str, ...] = ()
+    statuses: tuple[str, ...] = ()
+    confidence: tuple[str, int] | None = None
+    quantity: tuple[str, float] | None = None
+    is_round: bool | None = None
+    thickness: str | None = None
+    special: bool | None = None
+    search: str | None = None
+    search_in: str = "all"
+
+
+def filter_review_queue(queue: DataFrame, lines: DataFrame, f: QueueFilters) -> DataFrame:
+    """Rows of ``review_queue`` that pass the filters; ranks are kept."""
+    q = queue
+    if f.states:
+        wanted = [s.strip().lower() for s in f.states]
+        q = q.where(F.lower("state_code").isin(wanted) | F.lower("state_name").isin(wanted))
+    if f.statuses:
+        q = q.where(F.col("review_request_status").isin(list(f.statuses)))
+    if f.confidence is not None:
+        op, value = f.confidence
+        q = q.where(compare(F.col("review_confidence"), op or "gte", value))
+    real = lines.where(C.real_line())
+    tests = []
+    if f.quantity is not None:
+        tests.append(compare(F.col("quantity"), f.quantity[0], f.quantity[1]))
+    if f.is_round is not None:
+        tests.append(F.coalesce(F.col("is_round"), F.lit(False)) == f.is_round)
+    if f.thickness:
+        tests.append(C.thickness_key().contains(f.thickness.strip().replace(" ", "").lower()))
+    if f.special is not None:
+        has = F.coalesce(F.lower("corner_radius_and_notes").contains("[special]"), F.lit(False))
+        tests.append(has == f.special)
+    for test in tests:
+        q = q.join(real.where(test).select("order_id"), "order_id", "left_semi")
+    if f.search:
+        cols = {"order_id": ["order_id"], "phone": ["phone"], "customer": ["customer"]}.get(
+            f.search_in, ["order_id", "phone", "customer"])
+        hit = None
+        for c in cols:
+            t = F.coalesce(C.wildcard_match(c, f.search), F.lit(False))
+            hit = t if hit is None else hit | t
+        q = q.where(hit)
+    return q.select(*queue.columns)

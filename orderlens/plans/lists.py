@@ -130,3 +130,16 @@ def repeat_returning_customers_by_phone(spark, folder) -> DataFrame:
     return-flagged line (discount lines too), as the returns page lists repeat returners."""
     t = Tables(spark, folder)
     return CU.repeat_by_phone(t.mp_orders, t.mp_lines, returns_only=True)
+
+
+def review_queue_filtered(spark, folder, filters=None, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """The review queue narrowed by filters (by default: Maharashtra orders not yet requested,
+    confidence at least 50, with a round real line)."""
+    from orderlens.operators.reviews import QueueFilters, filter_review_queue
+
+    t = Tables(spark, folder)
+    filters = filters or QueueFilters(states=("MH",), statuses=("not-requested",), confidence=("gte", 50),
+                                      is_round=True)
+    queue = _review_queue(t.mp_orders, t.mp_lines, t.review_intents, t.state_followups, settings.as_of,
+                          settings.offset_minutes)
+    return filter_review_queue(queue, t.mp_lines, filters)

@@ -289,3 +289,11 @@ FROM top LEFT JOIN it USING (order_id)
 REPEAT_RETURNING_CUSTOMERS_BY_PHONE = _repeat(
     "nullif(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g'), '')", "trim(phone)",
     "order_id IN (SELECT order_id FROM mp_lines WHERE return_initiated)")
+
+REVIEW_QUEUE_FILTERED = "WITH q AS (" + REVIEW_QUEUE + """)
+SELECT * FROM q
+WHERE (lower(state_code) = 'mh' OR lower(state_name) = 'mh') AND review_request_status = 'not-requested'
+  AND review_confidence >= 50
+  AND order_id IN (SELECT order_id FROM mp_lines WHERE NOT coalesce(is_discount_line, false)
+                   AND coalesce(is_round, false))
+"""

@@ -74,3 +74,38 @@ def require_rows(catalog: DataFrame) -> DataFrame:
     if not catalog.take(1):
         raise ValueError("the catalogue sheet has no valid SKU row")
     return catalog
+
+
+def _header_key(name: str) -> str:
+    """Header match key: byte-order mark removed, lower-cased, ``_`` and ``-`` as spaces, spaces collapsed."""
+    cleaned = name.replace("﻿", "").strip().lower().replace("_", " ").replace("-", " ")
+    return " ".join(cleaned.split())
+
+
+# Sheet columns and the header names that fill them, first match wins.
+SHEET_HEADERS = {
+    "sku": ("sku",), "thickness": ("thickness",), "width_in_inches": ("width in inches",),
+    "length_in_inches": ("length in inches",), "width_in_mm": ("width in mm",), "length_in_mm": ("length in mm",),
+    "weight_kg": ("weight (kg)", "weight"), "is_round": ("is round",), "dimension": ("dimension",),
+}
+
+
+def read_catalog_csv(spark, path: str) -> DataFrame:
+    """Read an uploaded catalogue CSV into the sheet's shape (all values as text).
+
+    Headers are matched after removing a byte-order mark, lower-casing, reading
+    ``_`` and ``-`` as spaces and collapsing spaces; absent columns read as
+    ''. ``row_no`` keeps the file order, taken before any shuffle, so the last
+    of repeated SKUs can win in ``parse_catalog``.
+    """
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("inferSchema", False).csv(path))
+    by_key = {}
+    for c in raw.columns:
+        by_key.setdefault(_header_key(c), c)
+    cols = []
+    for target, names in SHEET_HEADERS.items():
+        source = next((by_key[n] for n in names if n in by_key), None)
+        value = F.coalesce(F.col(f"`{source}`"), F.lit("")) if source else F.lit("")
+        cols.append(value.alias(target))
+    return raw.select((F.monotonically_increasing_id() + 1).alias("row_no"), *cols)

@@ -142,6 +142,9 @@ def test_outbox_phone_rule(spark):
     assert (out["A"].phone_number, out["A"].customer_name, out["A"].country_code) == ("9876543210", "Asha", "+91")
     assert (out["B"].phone_number, out["B"].customer_name, out["B"].order_details) == ("1234567890", "Customer", "-")
     assert out["C"].phone_number is None and out["C"].reject_reason == "invalid_phone"
+    test_mode = outbox_messages(fed.select("order_id"), fed, lines, cat, test_phone="99999 88888").collect()
+    assert {r.phone_number for r in test_mode} == {"9999988888"}
+    assert outbox_messages(fed.select("order_id"), fed, lines, cat, enabled=False).count() == 0
 
 
 def test_pickup_items(spark):
@@ -153,3 +156,19 @@ def test_pickup_items(spark):
         ("AB-1", 3, True, 6.0), ("ZZ-9", 1, False, 0.0), ("AB-1", 1, True, 2.0)]
     totals = X.schedule_totals(pages, X.schedule_items(pages, cat)).collect()[0]
     assert (totals.matched, totals.unmatched, totals.items, totals.lines) == (2, 1, 3, 7)
+
+
+def test_catalog_csv_headers_and_last_duplicate(spark, tmp_path):
+    # A made-up sheet with loose header names and a repeated SKU.
+    text = ("﻿SKU,Thickness,Width_In_Inches,length-in-inches,Width in  MM,Length in mm,Weight,Is_Round,Dimension\n"
+            "ab-1,2mm,36,60,914,1524,2.5,no,36 x 60\n"
+            "AB-1,3mm,24,36,0,0,1.5,yes,\n"
+            ",1mm,1,1,1,1,1,1,\n")
+    path = tmp_path / "sheet.csv"
+    path.write_text(text, encoding="utf-8")
+    from orderlens.sources.catalog import read_catalog_csv
+    cat = parse_catalog(read_catalog_csv(spark, str(path))).collect()
+    assert len(cat) == 1
+    row = cat[0]
+    assert (row.sku, row.thickness, row.width_in_mm, row.length_in_mm, row.weight_kg, row.is_round) == (
+        "AB-1", "3mm", 610.0, 914.0, 1.5, True)
