@@ -254,3 +254,62 @@ SELECT oe.order_id, CAST(len(oe.errs) AS INTEGER) AS order_errors,
        len(oe.errs) + len(coalesce(ie.errs, [])) = 0 AS valid, list_concat(oe.errs, coalesce(ie.errs, [])) AS errors
 FROM oe LEFT JOIN ie USING (order_id)
 """
+
+
+def _alias_value(name: str) -> str:
+    """An entry field: the nested ``postal_code`` object's value when it has the key, else the entry's own."""
+    own = "NULL" if name == "postal_code" else f"json_extract_string(e, '$.{name}')"
+    return (f"CASE WHEN nested IS NOT NULL AND json_exists(nested, '$.{name}') "
+            f"THEN json_extract_string(nested, '$.{name}') "
+            f"WHEN nested IS NOT NULL AND '{name}' = 'postal_code' THEN NULL ELSE {own} END")
+
+
+def _text(name: str) -> str:
+    v = f"trim({_alias_value(name)})"
+    return f"nullif(CASE WHEN regexp_full_match({v}, '-?[0-9]+\\.0+') THEN regexp_replace({v}, '\\.0+$', '') ELSE {v} END, '')"
+
+
+def _flag(name: str) -> str:
+    v = f"lower(trim({_alias_value(name)}))"
+    return (f"CASE WHEN {v} IN ('y', 'yes', 'true', '1') THEN true WHEN {v} IN ('n', 'no', 'false', '0') THEN false "
+            f"WHEN TRY_CAST({v} AS DOUBLE) IS NOT NULL THEN TRY_CAST({v} AS DOUBLE) <> 0 END")
+
+
+POSTCODE_LOOKUP = f"""
+WITH r AS (SELECT DISTINCT reply_id, requested_pincode, http_status, body FROM courier_replies WHERE kind = 'pincode'),
+j AS (SELECT reply_id, requested_pincode, http_status, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS b
+      FROM r),
+l AS (SELECT reply_id, requested_pincode,
+        CASE WHEN http_status < 400 THEN coalesce(
+          CASE WHEN json_type(b, '$.delivery_codes') = 'ARRAY' AND json_array_length(b, '$.delivery_codes') > 0
+               THEN json_extract(b, '$.delivery_codes') END,
+          CASE WHEN json_type(b, '$.postal_codes') = 'ARRAY' AND json_array_length(b, '$.postal_codes') > 0
+               THEN json_extract(b, '$.postal_codes') END,
+          CASE WHEN json_type(b, '$.pin_codes') = 'ARRAY' AND json_array_length(b, '$.pin_codes') > 0
+               THEN json_extract(b, '$.pin_codes') END,
+          CASE WHEN json_type(b, '$.data') = 'ARRAY' AND json_array_length(b, '$.data') > 0
+               THEN json_extract(b, '$.data') END) END AS entries
+      FROM j),
+e AS (SELECT reply_id, requested_pincode, u.i AS ord, u.e,
+             CASE WHEN json_type(u.e, '$.postal_code') = 'OBJECT' THEN json_extract(u.e, '$.postal_code') END AS nested
+      FROM l, unnest(CAST(coalesce(entries, '[]') AS JSON[])) WITH ORDINALITY AS u(e, i)),
+f AS (SELECT reply_id, requested_pincode, ord,
+        coalesce({_text('pin')}, {_text('pincode')}, {_text('postal_code')}, {_text('postcode')}) AS pincode,
+        coalesce({_text('city')}, {_text('city_name')}, {_text('taluk')}, {_text('location')}) AS city,
+        coalesce({_text('district')}, {_text('district_name')}) AS district,
+        coalesce({_text('state')}, {_text('state_name')}) AS state,
+        coalesce({_text('state_code')}, {_text('st')}) AS state_code,
+        coalesce({_text('country')}, {_text('country_name')}) AS country,
+        coalesce({_flag('cod')}, {_flag('cash')}, {_flag('cash_on_delivery')}, false) AS cod,
+        coalesce({_flag('prepaid')}, {_flag('pre_paid')}, false) AS prepaid
+      FROM e),
+k AS (SELECT * FROM f WHERE pincode IS NOT NULL OR city IS NOT NULL OR state IS NOT NULL OR district IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY reply_id ORDER BY ord) = 1)
+SELECT r.reply_id, k.reply_id IS NOT NULL AS found,
+       CASE WHEN k.reply_id IS NOT NULL THEN coalesce(k.pincode, r.requested_pincode) END AS pincode,
+       k.city, k.district,
+       CASE WHEN k.reply_id IS NOT NULL THEN coalesce(k.state, s.state_name) END AS state,
+       CASE WHEN k.reply_id IS NOT NULL THEN coalesce(k.country, 'India') END AS country, k.cod, k.prepaid
+FROM (SELECT DISTINCT reply_id, requested_pincode FROM r) r LEFT JOIN k USING (reply_id)
+LEFT JOIN state_followups s ON upper(trim(s.state_code)) = upper(k.state_code)
+"""
