@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -70,3 +70,24 @@ def test_rebucket_keeps_totals_and_weeks_start_monday(spark):
     assert weeks[0].week == "2025-12-29" and weeks[0].n == 3
     assert sum(w.n for w in weeks) == 6
     assert rebucket(daily, "month", ["n"]).collect()[0].label == "Jan 2026"
+
+
+def test_repeat_groups_rank_a_hot_key_across_buckets(spark):
+    from orderlens.operators.customers import repeat_by_phone
+
+    # One made-up phone carries most orders, spread over many days; ties in time go to the higher id.
+    base = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    rows = [(f"A{i:04d}", "+91 90000 11111", base + timedelta(hours=7 * (i // 2))) for i in range(600)]
+    rows += [("B1", "7000000001", base), ("B2", "7000000001", base), ("C1", "", base)]
+    orders = spark.createDataFrame(rows, "order_id string, phone string, date_confirmed timestamp").withColumn(
+        "date_add", F.col("date_confirmed"))
+    lines = spark.createDataFrame([], "order_id string, sku string, name string, is_discount_line boolean, "
+                                      "return_initiated boolean")
+    out = repeat_by_phone(orders, lines).collect()
+    hot = sorted((r for r in out if r.key == "919000011111"), key=lambda r: r.member_rank)
+    assert [r.member_rank for r in hot] == list(range(1, 601))
+    want = sorted(rows[:600], key=lambda x: (x[2], x[0]), reverse=True)
+    assert [r.order_id for r in hot] == [w[0] for w in want]
+    assert {r.group_rank for r in hot} == {1} and hot[0].display_name == "+91 90000 11111"
+    small = [r for r in out if r.key == "7000000001"]
+    assert sorted(r.member_rank for r in small) == [1, 2] and small[0].group_size == 2
