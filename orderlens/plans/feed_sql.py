@@ -122,3 +122,42 @@ SELECT envelope_id, fetched_at, origin,
        CASE WHEN json_valid(body) THEN json_extract_string(body, '$.error_message') END AS error_message
 FROM feed_envelopes WHERE NOT json_valid(body) OR coalesce(json_extract_string(body, '$.status'), '') <> 'SUCCESS'
 """
+
+ORDER_CONFIRMATION_OUTBOX = ELEMENTS + """
+, first AS (SELECT *, nullif(json_extract_string(o, '$.external_order_id'), '') AS order_id FROM el
+            QUALIFY row_number() OVER (PARTITION BY nullif(json_extract_string(o, '$.external_order_id'), '')
+                                       ORDER BY fetched_at, envelope_id, pos) = 1),
+new AS (SELECT * FROM first WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM mp_orders)),
+cat AS (""" + CATALOG + """),
+p AS (SELECT n.order_id, CAST(u.i AS INTEGER) AS ppos,
+             TRY_CAST(json_extract(u.v, '$.order_product_id') AS BIGINT) AS line_id,
+             nullif(json_extract_string(u.v, '$.sku'), '') AS sku,
+             nullif(coalesce(TRY_CAST(json_extract(u.v, '$.quantity') AS DOUBLE), 0), 0) AS quantity,
+             coalesce(json_extract_string(u.v, '$.sku'), '') = ''
+               OR coalesce(TRY_CAST(json_extract(u.v, '$.price_brutto') AS DOUBLE), 0) < 0
+               OR contains(lower(coalesce(json_extract_string(u.v, '$.name'), '')), 'discount') AS disc
+      FROM new n, unnest(CAST(coalesce(json_extract(n.o, '$.products'), '[]') AS JSON[])) WITH ORDINALITY AS u(v, i)),
+t AS (SELECT p.order_id, p.ppos, p.line_id,
+        '(Qty:' || CASE WHEN q = floor(q) THEN CAST(CAST(q AS BIGINT) AS VARCHAR) ELSE printf('%.1f', q) END ||
+        CASE WHEN c.width_in_inches > 0 AND c.length_in_inches > 0 THEN ', ' ||
+               CASE WHEN c.width_in_inches = floor(c.width_in_inches)
+                    THEN CAST(CAST(c.width_in_inches AS BIGINT) AS VARCHAR) ELSE printf('%.1f', c.width_in_inches) END
+               || ' x ' ||
+               CASE WHEN c.length_in_inches = floor(c.length_in_inches)
+                    THEN CAST(CAST(c.length_in_inches AS BIGINT) AS VARCHAR) ELSE printf('%.1f', c.length_in_inches) END
+               || ' Inch' || CASE WHEN c.thickness IS NOT NULL AND c.thickness <> '' THEN ', ' || c.thickness || ' thick)'
+                                  ELSE ')' END
+             ELSE ', SKU: ' || p.sku || ')' END AS piece
+      FROM (SELECT *, CASE WHEN quantity IS NULL OR quantity = 0 THEN 1.0 ELSE quantity END AS q FROM p
+            WHERE NOT disc AND sku IS NOT NULL) p
+      LEFT JOIN cat c ON c.sku = upper(trim(replace(p.sku, chr(65279), '')))),
+d AS (SELECT order_id, string_agg(piece, ', ' ORDER BY ppos, line_id) AS details FROM t GROUP BY order_id),
+m AS (SELECT n.order_id, regexp_replace(coalesce(nullif(json_extract_string(n.o, '$.phone'), ''), ''), '[^0-9]', '',
+                                        'g') AS digits,
+             nullif(json_extract_string(n.o, '$.delivery_fullname'), '') AS name FROM new n)
+SELECT m.order_id, '+91' AS country_code, CASE WHEN length(digits) >= 10 THEN right(digits, 10) END AS phone_number,
+       CASE WHEN name IS NULL OR trim(name) = '' THEN 'Customer' ELSE name END AS customer_name,
+       coalesce(nullif(d.details, ''), '-') AS order_details,
+       CASE WHEN length(digits) < 10 THEN 'invalid_phone' END AS reject_reason
+FROM m LEFT JOIN d USING (order_id)
+"""
