@@ -297,3 +297,16 @@ WHERE (lower(state_code) = 'mh' OR lower(state_name) = 'mh') AND review_request_
   AND order_id IN (SELECT order_id FROM mp_lines WHERE NOT coalesce(is_discount_line, false)
                    AND coalesce(is_round, false))
 """
+
+EXPORT_DIRECT_ORDERS = """
+WITH live AS (SELECT * FROM direct_orders WHERE deleted_at IS NULL),
+t AS (SELECT order_id, item_id,
+        'Item: ' || coalesce(item, '') || ', Qty: ' || CAST(quantity AS VARCHAR)
+        || CASE WHEN sku IS NOT NULL AND trim(sku) <> '' THEN ', SKU: ' || sku ELSE '' END
+        || CASE WHEN dimension IS NOT NULL AND trim(dimension) <> '' THEN ', Dim: ' || dimension ELSE '' END
+        || CASE WHEN weight IS NOT NULL THEN ', Weight: ' || printf('%.3f', weight) ELSE '' END
+        || CASE WHEN amount IS NOT NULL THEN ', Amount: ' || printf('%.2f', amount) ELSE '' END AS piece
+      FROM direct_items),
+x AS (SELECT order_id, string_agg(piece, '; ' ORDER BY item_id) AS items_text FROM t GROUP BY order_id)
+SELECT l.order_id, l.created_at, coalesce(x.items_text, '') AS items_text FROM live l LEFT JOIN x USING (order_id)
+"""
