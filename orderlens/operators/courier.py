@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
 from orderlens.functions import columns as C
+from orderlens.operators.joins import broadcast_if_small
 
 TEXT_MAP = MapType(StringType(), StringType())
 
@@ -93,7 +94,7 @@ def postcode_answers(replies: DataFrame, settings: DataFrame) -> DataFrame:
     first = r.select("reply_id", "requested_pincode", F.get(kept, 0).alias("a"))
     # The state list is the country's states and territories: a few dozen rows.
     names = settings.select(F.upper(F.trim("state_code")).alias("_code"), F.col("state_name").alias("_name"))
-    j = first.join(F.broadcast(names), F.upper(F.col("a.state_code")) == F.col("_code"), "left")
+    j = first.join(broadcast_if_small(names), F.upper(F.col("a.state_code")) == F.col("_code"), "left")
     found = F.col("a").isNotNull()
     return j.select(
         "reply_id", found.alias("found"),

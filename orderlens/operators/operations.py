@@ -123,6 +123,7 @@ def period_activity(orders: DataFrame, lines: DataFrame, as_of: datetime, offset
     events = explode_periods(activity_events(orders, lines, start, end), F.col("ts"), periods)
     per = _distinct_orders_per(events, "period")
     spark = orders.sparkSession
+    # One row per period: a bounded broadcast.
     out = _periods_frame(spark, periods).join(F.broadcast(per), "period", "left")
     return out.orderBy("ord").select("period", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in METRICS])
 
@@ -150,6 +151,7 @@ def period_missing_inputs(orders: DataFrame, lines: DataFrame, as_of: datetime,
     rows = explode_periods(_real_lines_of_orders_in(orders, lines, start, end), F.col("t"), periods)
     per = rows.groupBy("period").agg(F.count_if(_missing_inputs()).alias("missing_lines"),
                                      F.count(F.lit(1)).alias("total_lines"))
+    # One row per period: a bounded broadcast.
     out = _periods_frame(orders.sparkSession, periods).join(F.broadcast(per), "period", "left")
     return (out.orderBy("ord")
             .select("period", F.coalesce("missing_lines", F.lit(0)).alias("missing_lines"),
@@ -182,6 +184,7 @@ def business_day_risk(orders: DataFrame, lines: DataFrame, as_of: datetime, days
     per_order = o.groupBy("period").agg(F.count(F.lit(1)).alias("orders"))
     missing = (lines.where(C.real_line() & _missing_inputs()).join(o, "order_id")
                .groupBy("period").agg(F.count(F.lit(1)).alias("missing_lines")))
+    # One row per business day: bounded broadcasts.
     out = (_periods_frame(orders.sparkSession, periods)
            .join(F.broadcast(per_order), "period", "left")
            .join(F.broadcast(missing), "period", "left"))
@@ -222,6 +225,7 @@ def units_by_sku(orders: DataFrame, lines: DataFrame, rng: DayRange, n: int = 7)
            .withColumn("units", F.round("raw").cast("long")))
     order = [F.col("raw").desc(), F.col("label").asc()]
     top = top_k(per, order, n)
+    # The anti join's right side holds at most n labels.
     rest = (per.join(F.broadcast(top.select("label")), "label", "left_anti")
             .agg(F.sum("units").alias("units")).where(F.col("units") > 0)
             .select(F.lit(n + 1).alias("rank"), F.lit("Others").alias("label"), F.col("units").cast("long")))

@@ -63,6 +63,7 @@ def rate_by_thickness(real_lines: DataFrame, kind: FlagKind) -> DataFrame:
                  .groupBy("key", "order_id").agg(F.bool_or("f").alias("f")))
     per_key = per_order.groupBy("key").agg(F.count(F.lit(1)).alias("orders"), _count_if(F.col("f")).alias(n))
     spark = real_lines.sparkSession
+    # At most four keys survive the filter: a bounded broadcast.
     out = _standard_thickness_rows(spark).join(F.broadcast(per_key), "key", "left")
     return (out.select("rank", "thickness",
                        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),

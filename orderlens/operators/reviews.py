@@ -11,6 +11,7 @@ from orderlens.functions import columns as C
 from orderlens.functions.periods import local_date
 from orderlens.operators.lists import compare
 from orderlens.operators.ranking import ordered_rank
+from orderlens.operators.joins import broadcast_if_small
 
 REVIEW_STATUSES = ("not-requested", "requested", "received-review")
 
@@ -51,7 +52,7 @@ def review_queue(orders: DataFrame, lines: DataFrame, intents: DataFrame, settin
     o = (orders.where(status.isNotNull() & ~status.isin("cancelled", "returned"))
          .withColumn("t", t).withColumn("alias", F.lower(F.trim("delivery_state"))))
     # The settings table lists the country's states and territories: a few dozen rows.
-    due = (o.join(F.broadcast(state_aliases(settings)), "alias")
+    due = (o.join(broadcast_if_small(state_aliases(settings)), "alias")
            .where(F.col("t") <= F.lit(as_of) - F.make_dt_interval(F.col("followup_days"))))
     j = (due.join(_real_line_summary(lines), "order_id", "left")
          .join(intents.select("order_id", "review_confidence", "review_request_status"), "order_id", "left"))

@@ -91,3 +91,19 @@ def test_repeat_groups_rank_a_hot_key_across_buckets(spark):
     assert {r.group_rank for r in hot} == {1} and hot[0].display_name == "+91 90000 11111"
     small = [r for r in out if r.key == "7000000001"]
     assert sorted(r.member_rank for r in small) == [1, 2] and small[0].group_size == 2
+
+
+def test_broadcast_only_under_the_limit(spark):
+    from orderlens.operators.joins import broadcast_if_small
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    plan_small = facts.join(broadcast_if_small(small, 10), "k")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan_big = facts.join(broadcast_if_small(big, 10), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan_small
+    assert "BroadcastHashJoin" not in plan_big
