@@ -1,14 +1,15 @@
-"""Runnable direct-order jobs: dashboard panels, lists, rule checks,
-shipment readiness and manifest, CSV export and soft deletes."""
+"""Runnable direct-order jobs: dashboard panels, lists, rule checks, changes,
+shipment readiness and manifest, CSV export, soft deletes and carrier replies."""
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.functions.periods import DayRange, utc
 from orderlens.operators import direct as D
+from orderlens.operators.courier import (apply_bookings, booking_results, dispatch_outcomes,
+                                         postcode_answers)
+from orderlens.operators.direct_changes import apply_direct_changes as apply_changes
 from orderlens.plans.settings import DEFAULT, ReportSettings
 from orderlens.sources.requests import unique_requests
 from orderlens.sources.tables import Tables
@@ -126,10 +127,8 @@ def apply_direct_changes(spark, folder, out_dir: str | None = None) -> DataFrame
     With ``out_dir`` the new ``direct_orders`` and ``direct_items`` tables and
     the rejected requests (with every broken rule) are written there.
     """
-    from orderlens.operators.direct_changes import apply_direct_changes as apply
-
     t = Tables(spark, folder)
-    orders, items, rejected = apply(t.direct_orders, t.direct_items, t.edit_requests)
+    orders, items, rejected = apply_changes(t.direct_orders, t.direct_items, t.edit_requests)
     if out_dir:
         orders.drop("created").write.mode("overwrite").parquet(f"{out_dir}/direct_orders")
         items.write.mode("overwrite").parquet(f"{out_dir}/direct_items")
@@ -142,8 +141,6 @@ def apply_direct_changes(spark, folder, out_dir: str | None = None) -> DataFrame
 
 def book_shipments(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Carrier booking replies written onto the live direct orders they booked."""
-    from orderlens.operators.courier import apply_bookings, booking_results
-
     t = Tables(spark, folder)
     updated = apply_bookings(t.direct_orders, booking_results(t.courier_replies))
     if out_dir:
@@ -154,8 +151,6 @@ def book_shipments(spark, folder, out_dir: str | None = None) -> DataFrame:
 
 def bulk_dispatch_report(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Outcome of each attempted carrier booking: success or the first reason it failed."""
-    from orderlens.operators.courier import booking_results, dispatch_outcomes
-
     t = Tables(spark, folder)
     live = D.live(t.direct_orders)
     ready = D.readiness(D.with_items(live, t.direct_items)).select("order_id", "ready")
@@ -169,8 +164,6 @@ def bulk_dispatch_report(spark, folder, out_dir: str | None = None) -> DataFrame
 
 def postcode_lookup(spark, folder) -> DataFrame:
     """Carrier postcode replies read into one serviceability answer each."""
-    from orderlens.operators.courier import postcode_answers
-
     t = Tables(spark, folder)
     return postcode_answers(t.courier_replies, t.state_followups)
 
