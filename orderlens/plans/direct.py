@@ -118,9 +118,6 @@ def soft_delete_direct_orders(spark, folder, out_dir: str | None = None) -> Data
     return updated.select("order_id", "deleted_at")
 
 
-
-
-
 def apply_direct_changes(spark, folder, out_dir: str | None = None) -> DataFrame:
     """Direct orders after create and update requests (defaults, rules, ids, item replacement).
 
