@@ -8,7 +8,7 @@ write it (and their side outputs) under that folder.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -162,16 +162,12 @@ def pickup_schedule_totals(spark: SparkSession, folder: str) -> DataFrame:
     return X.schedule_totals(t.pickup_pages, X.schedule_items(t.pickup_pages, catalog(t)))
 
 
-def contact_sheet(spark: SparkSession, folder: str, known_phones: DataFrame | None = None,
-                  out_dir: str | None = None) -> DataFrame:
-    """New customer contacts, each phone exported once.
+def contact_rows(t: Tables, orders: DataFrame, known_phones: DataFrame | None = None) -> DataFrame:
+    """Contact-sheet rows of ``orders``, each phone kept once and phones in ``known_phones`` left out.
 
-    ``known_phones`` (column ``phone``: digit strings) lists phones exported
-    before; with ``out_dir`` the sheet is written as CSV and the grown
-    known-phone set as Parquet.
+    Keeps ``_t`` and ``_digits`` for ordering and for the known-phone set.
     """
-    t = Tables(spark, folder)
-    o = t.mp_orders.withColumn("_digits", C.digits("phone")).withColumn("_t", C.order_time())
+    o = orders.withColumn("_digits", C.digits("phone")).withColumn("_t", C.order_time())
     keyed = o.where(F.col("_digits") != "")
     if known_phones is not None:
         keyed = keyed.join(known_phones.select(F.col("phone").alias("_digits")), "_digits", "left_anti")
@@ -180,19 +176,31 @@ def contact_sheet(spark: SparkSession, folder: str, known_phones: DataFrame | No
     code, number = X.split_phone(F.col("_digits"))
     details = X.order_detail_text(t.mp_lines, catalog(t))
     skus = X.order_sku_list(t.mp_lines)
-    sheet = (kept.join(details, "order_id", "left").join(skus, "order_id", "left")
-             .select("order_id", F.coalesce(F.trim("delivery_fullname"), F.lit("")).alias("name"),
-                     code.alias("country_code"), number.alias("phone"), X.contact_address().alias("address"),
-                     F.coalesce("details", F.lit("")).alias("details"), F.coalesce("skus", F.lit("")).alias("skus"),
-                     "_t"))
+    return (kept.join(details, "order_id", "left").join(skus, "order_id", "left")
+            .select("order_id", F.coalesce(F.trim("delivery_fullname"), F.lit("")).alias("name"),
+                    code.alias("country_code"), number.alias("phone"), X.contact_address().alias("address"),
+                    F.coalesce("details", F.lit("")).alias("details"), F.coalesce("skus", F.lit("")).alias("skus"),
+                    "_t", "_digits"))
+
+
+def contact_sheet(spark: SparkSession, folder: str, known_phones: DataFrame | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """New customer contacts, each phone exported once.
+
+    ``known_phones`` (column ``phone``: digit strings) lists phones exported
+    before; with ``out_dir`` the sheet is written as CSV and the grown
+    known-phone set as Parquet.
+    """
+    t = Tables(spark, folder)
+    sheet = contact_rows(t, t.mp_orders, known_phones)
     if out_dir:
-        (sheet.orderBy("_t", "order_id").drop("_t").coalesce(1).write.mode("overwrite")
+        (sheet.orderBy("_t", "order_id").drop("_t", "_digits").coalesce(1).write.mode("overwrite")
          .option("header", True).option("escape", '"').csv(f"{out_dir}/contact_sheet"))
-        phones = kept.where(F.col("_digits") != "").select(F.col("_digits").alias("phone"))
+        phones = sheet.where(F.col("_digits") != "").select(F.col("_digits").alias("phone"))
         if known_phones is not None:
             phones = phones.unionByName(known_phones.select("phone"))
         _write(out_dir, known_phones=phones.distinct())
-    return sheet.drop("_t")
+    return sheet.drop("_t", "_digits")
 
 
 def import_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,3 +225,14 @@ def fill_main_product(spark: SparkSession, folder: str, out_dir: str | None = No
     r = I.main_product(t.mp_orders, t.mp_lines)
     _write(out_dir, mp_orders=r.drop("filled"))
     return r.select("order_id", "main_product_name", "main_sku", "main_price_brutto", "filled")
+
+
+def new_contacts(spark: SparkSession, folder: str, cutoff: datetime | None = None) -> DataFrame:
+    """Contact-sheet rows of orders placed from ``cutoff`` on (default 2026-07-01 UTC) whose phone was
+    not already exported by an earlier sheet (the sheet of the orders before ``cutoff``)."""
+    t = Tables(spark, folder)
+    cutoff = cutoff or datetime(2026, 7, 1, tzinfo=timezone.utc)
+    before = t.mp_orders.where(C.order_time() < F.lit(cutoff))
+    known = (before.select(C.digits("phone").alias("phone")).where(F.col("phone") != "").distinct())
+    after = t.mp_orders.where(C.order_time() >= F.lit(cutoff))
+    return contact_rows(t, after, known).drop("_t", "_digits")

@@ -331,3 +331,24 @@ SELECT k.order_id, coalesce(trim(k.delivery_fullname), '') AS name,
        coalesce(d.details, '') AS details, coalesce(s.skus, '') AS skus
 FROM kept k LEFT JOIN details d USING (order_id) LEFT JOIN skus s USING (order_id)
 """
+
+NEW_CONTACTS = "WITH details AS (" + ORDER_DETAIL_TEXT + "), skus AS (" + ORDER_SKU_LIST + """),
+o AS (SELECT *, regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g') AS digits,
+             coalesce(date_confirmed, date_add) AS t FROM mp_orders),
+known AS (SELECT DISTINCT digits FROM o WHERE t < TIMESTAMPTZ '2026-07-01 00:00:00+00' AND digits <> ''),
+after AS (SELECT * FROM o WHERE t >= TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+kept AS (SELECT * FROM after WHERE digits = ''
+         UNION ALL
+         SELECT * FROM after WHERE digits <> '' AND digits NOT IN (SELECT digits FROM known)
+         QUALIFY row_number() OVER (PARTITION BY digits ORDER BY t, order_id) = 1)
+SELECT k.order_id, coalesce(trim(k.delivery_fullname), '') AS name,
+       CASE WHEN length(digits) >= 12 THEN substr(digits, 1, 2)
+            WHEN length(digits) = 11 AND starts_with(digits, '1') THEN substr(digits, 1, 1) ELSE '' END AS country_code,
+       CASE WHEN length(digits) >= 12 THEN substr(digits, 3)
+            WHEN length(digits) = 11 AND starts_with(digits, '1') THEN substr(digits, 2) ELSE digits END AS phone,
+       concat_ws(', ', nullif(trim(k.delivery_fullname), ''), nullif(trim(k.delivery_address), ''),
+                 nullif(trim(k.delivery_city), ''), nullif(trim(k.delivery_state), ''),
+                 nullif(trim(k.delivery_postcode), ''), nullif(trim(k.delivery_country), '')) AS address,
+       coalesce(d.details, '') AS details, coalesce(s.skus, '') AS skus
+FROM kept k LEFT JOIN details d USING (order_id) LEFT JOIN skus s USING (order_id)
+"""

@@ -142,3 +142,12 @@ def review_queue_filtered(spark, folder, filters=None, settings: ReportSettings
     queue = _review_queue(t.mp_orders, t.mp_lines, t.review_intents, t.state_followups, settings.as_of,
                           settings.offset_minutes)
     return filter_review_queue(queue, t.mp_lines, filters)
+
+
+def repeat_customers_in_range(spark, folder, start=None, end=None) -> DataFrame:
+    """Phone repeat-customer groups among orders placed in ``[start, end)`` (by default the first
+    half of 2026, UTC days; a date-only end day is not included)."""
+    t = Tables(spark, folder)
+    start = start or utc(2026, 1, 1)
+    end = end or utc(2026, 7, 1)
+    return CU.repeat_by_phone(t.mp_orders, t.mp_lines, start=start, end=end)

@@ -310,3 +310,8 @@ t AS (SELECT order_id, item_id,
 x AS (SELECT order_id, string_agg(piece, '; ' ORDER BY item_id) AS items_text FROM t GROUP BY order_id)
 SELECT l.order_id, l.created_at, coalesce(x.items_text, '') AS items_text FROM live l LEFT JOIN x USING (order_id)
 """
+
+REPEAT_CUSTOMERS_IN_RANGE = _repeat(
+    "nullif(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g'), '')", "trim(phone)",
+    "coalesce(date_confirmed, date_add) >= TIMESTAMPTZ '2026-01-01 00:00:00+00' "
+    "AND coalesce(date_confirmed, date_add) < TIMESTAMPTZ '2026-07-01 00:00:00+00'")

@@ -224,3 +224,11 @@ def claim_order_details(spark, folder, settings: ReportSettings = DEFAULT) -> Da
 def claim_cases(spark, folder, settings: ReportSettings = DEFAULT) -> DataFrame:
     """Case list of the claimed orders, latest activity first."""
     return R.claim_cases(_rollup(spark, folder, settings))
+
+
+def scoped_returns_summary(spark, folder, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Headline return figures for a filtered returns dashboard: Maharashtra orders of the year with a
+    real 2 mm line (the scope's line tests may be met by different lines)."""
+    t = Tables(spark, folder)
+    scope = Scope(rng=settings.year, state="Maharashtra", thickness="2mm")
+    return R.returns_summary(order_rollup(t.mp_orders, t.mp_lines, scope), settings.year)

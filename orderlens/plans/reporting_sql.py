@@ -371,3 +371,9 @@ UNION ALL
 SELECT 'weekday', coalesce((SELECT weekday FROM wd ORDER BY claims DESC, weekday LIMIT 1), 'No data'),
        coalesce((SELECT claims FROM wd ORDER BY claims DESC, weekday LIMIT 1), 0)
 """
+
+# The returns summary over a filtered scope: Maharashtra orders with a real 2 mm line.
+SCOPED_RETURNS_SUMMARY = RETURNS_SUMMARY.replace(
+    "FROM per)",
+    """FROM per WHERE delivery_state = 'Maharashtra' AND order_id IN (
+        SELECT order_id FROM rl WHERE lower(replace(coalesce(thickness, ''), ' ', '')) = '2mm'))""")
