@@ -161,3 +161,12 @@ SELECT m.order_id, '+91' AS country_code, CASE WHEN length(digits) >= 10 THEN ri
        CASE WHEN length(digits) < 10 THEN 'invalid_phone' END AS reject_reason
 FROM m LEFT JOIN d USING (order_id)
 """
+
+# The import with the sync look-back window on: synced orders outside their page's window are skipped.
+SYNC_WITH_LOOKBACK = IMPORT_ORDER_FEED.replace(
+    "FROM env e, unnest(CAST(coalesce(json_extract(e.body, '$.orders'), '[]') AS JSON[])) WITH ORDINALITY AS u(o, i))",
+    """FROM env e, unnest(CAST(coalesce(json_extract(e.body, '$.orders'), '[]') AS JSON[])) WITH ORDINALITY AS u(o, i)
+       WHERE e.origin <> 'sync'
+          OR (coalesce(TRY_CAST(json_extract(u.o, '$.confirmed') AS BOOLEAN), false)
+              AND coalesce(TRY_CAST(json_extract(u.o, '$.date_confirmed') AS BIGINT), 0) <> 0
+              AND to_timestamp(TRY_CAST(json_extract(u.o, '$.date_confirmed') AS BIGINT)) >= e.window_from))""")
