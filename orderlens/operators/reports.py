@@ -299,10 +299,11 @@ def recent_activity(rollup: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("rank", *r.columns)
 
 
-def location_facets(scoped: DataFrame) -> DataFrame:
-    """Distinct non-blank trimmed states and cities."""
+def location_facets(scoped: DataFrame, city_scoped: DataFrame | None = None) -> DataFrame:
+    """Distinct non-blank trimmed states of ``scoped`` and cities of ``city_scoped`` (default ``scoped``)."""
+    city_scoped = scoped if city_scoped is None else city_scoped
     states = scoped.select(F.lit("state").alias("kind"), C.nonblank_trim("delivery_state").alias("value"))
-    cities = scoped.select(F.lit("city").alias("kind"), C.nonblank_trim("delivery_city").alias("value"))
+    cities = city_scoped.select(F.lit("city").alias("kind"), C.nonblank_trim("delivery_city").alias("value"))
     return states.unionByName(cities).where(F.col("value").isNotNull()).distinct()
 
 

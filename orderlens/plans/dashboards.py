@@ -9,6 +9,8 @@ shared folder, so it is neither recomputed per panel nor lost with an executor.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from orderlens.functions import columns as C
@@ -21,6 +23,14 @@ from orderlens.session import materialize
 from orderlens.sources.tables import Tables
 
 
+def facets_for(t: Tables, scope: Scope) -> DataFrame:
+    """Filter lists of a scoped dashboard: states ignore the state and city filters, cities only the city one."""
+    no_place = replace(scope, state=None, city=None)
+    no_city = replace(scope, city=None)
+    return R.location_facets(scoped_orders(t.mp_orders, no_place, t.mp_lines),
+                             scoped_orders(t.mp_orders, no_city, t.mp_lines))
+
+
 def long_form(panels: dict[str, DataFrame]) -> DataFrame:
     """Union of panels as ``(panel, row_no, row)`` with ``row`` the panel row as JSON.
 
@@ -60,7 +70,7 @@ def executive_panels(t: Tables, settings: ReportSettings = DEFAULT, scope: Scope
         "orders_by_state": R.orders_by_label(scoped, C.label("delivery_state", "Not available"), False),
         "orders_by_sku": R.orders_by_label(lines, C.label("sku", "Unknown SKU"), True),
         "orders_by_price_band": R.orders_by_price_band(scoped),
-        "location_facets": R.location_facets(scoped_orders(t.mp_orders, Scope(rng=scope.rng))),
+        "location_facets": facets_for(t, scope),
         "recent_activity": R.recent_activity(rollup),
     }
 
@@ -76,7 +86,7 @@ def _flag_panels(t: Tables, kind: R.FlagKind, settings: ReportSettings, scope: S
         "by_status": R.by_status(rollup, kind),
         "top_cities": R.top_cities(rollup, kind),
         "top_products": R.top_products(lines, kind),
-        "location_facets": R.location_facets(scoped_orders(t.mp_orders, Scope(rng=scope.rng))),
+        "location_facets": facets_for(t, scope),
     }, rollup, lines
 
 

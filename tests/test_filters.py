@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from orderlens.functions.periods import DayRange
 from orderlens.operators.lists import LineFilters, OrderFilters, filter_by_line, filter_orders
@@ -73,3 +74,20 @@ def test_scope_line_tests_may_use_different_lines(spark, data_root):
     returned = set(real[real.return_initiated == True].order_id)
     claimed = set(real[real.safety_claimed == True].order_id)
     assert got == {i for i in base if i in with_thick and i in returned and i not in claimed}
+
+
+def test_dashboard_facets_ignore_place_filters(spark, data_root):
+    from orderlens.plans.dashboards import facets_for
+    from orderlens.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    scope = Scope(rng=DayRange.year(2026), state="Maharashtra", city="Nowhere", status="manufactured")
+    got = facets_for(t, scope).collect()
+    states = {r.value for r in got if r.kind == "state"}
+    cities = {r.value for r in got if r.kind == "city"}
+    base = scoped_orders(t.mp_orders, Scope(rng=scope.rng, status="manufactured"))
+    assert states == {r.s.strip() for r in base.select(F.col("delivery_state").alias("s")).collect()
+                      if r.s and r.s.strip()}
+    in_state = base.where(F.col("delivery_state") == "Maharashtra")
+    assert cities == {r.c.strip() for r in in_state.select(F.col("delivery_city").alias("c")).collect()
+                      if r.c and r.c.strip()}
