@@ -3,7 +3,7 @@ pages, id lookups, highlight tags and dispatch windows."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -162,19 +162,38 @@ def search_orders(orders: DataFrame, lines: DataFrame, text: str) -> DataFrame:
     return o.where(F.col("header_hit") | F.col("_line_hit").isNotNull()).select("order_id", "header_hit")
 
 
-def worklist(orders: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
-    """Default work lists: ``issues``, ``returns`` (orders with such a line, those lines)
-    or ``claims`` (orders in status returned, all their lines); ranked by list order."""
-    if kind in ("issues", "returns"):
-        flag_col = "other_issues" if kind == "issues" else "return_initiated"
-        passing = lines.where(F.col(flag_col))
-        o = orders.join(passing.select("order_id"), "order_id", "left_semi")
-        o_lines = passing
+def worklist(orders: DataFrame, lines: DataFrame, kind: str, filters: OrderFilters | None = None,
+             line_filters: LineFilters | None = None, search: str | None = None) -> DataFrame:
+    """A work list: ``issues``, ``returns`` or ``claims``, ranked by list order.
+
+    Each list adds a default filter unless the user gave their own: issues
+    keep orders with a line flagged for other issues unless that flag is
+    filtered; returns keep orders with a return-initiated line unless that
+    flag is filtered, a search is given or an order id is given; claims keep
+    orders in status ``returned`` unless a status or an order id is given.
+    Line tests return only the passing lines; without line tests every line
+    of the order is listed.
+    """
+    filters = filters or OrderFilters()
+    lf = line_filters or LineFilters()
+    if kind == "issues":
+        if lf.other_issues is None:
+            lf = replace(lf, other_issues=True)
+    elif kind == "returns":
+        if lf.return_initiated is None and not search and not filters.order_id:
+            lf = replace(lf, return_initiated=True)
     elif kind == "claims":
-        o = orders.where(F.col("order_status") == "returned")
-        o_lines = lines.join(o.select("order_id"), "order_id", "left_semi")
+        if filters.status is None and not filters.order_id:
+            filters = replace(filters, status="returned")
     else:
         raise ValueError(f"unknown work list {kind!r}")
+    o = filter_orders(orders, filters)
+    if search:
+        o = o.join(search_orders(o, lines, search).select("order_id"), "order_id", "left_semi")
+    if lf.test() is not None:
+        o, o_lines = filter_by_line(o, lines, lf)
+    else:
+        o_lines = lines.join(o.select("order_id"), "order_id", "left_semi")
     ids = o_lines.groupBy("order_id").agg(F.array_sort(F.collect_list("line_id")).alias("line_ids"))
     out = (o.select("order_id", "date_confirmed", "date_add").join(ids, "order_id", "left")
            .withColumn("line_ids", F.coalesce("line_ids", F.array().cast("array<bigint>"))))

@@ -91,3 +91,27 @@ def test_dashboard_facets_ignore_place_filters(spark, data_root):
     in_state = base.where(F.col("delivery_state") == "Maharashtra")
     assert cities == {r.c.strip() for r in in_state.select(F.col("delivery_city").alias("c")).collect()
                       if r.c and r.c.strip()}
+
+
+def test_worklist_defaults_step_aside_for_user_filters(spark, data_root):
+    from orderlens.operators.lists import worklist
+
+    o, l, po, pl = frames(spark, data_root)
+
+    def ids(df):
+        return {r.order_id for r in df.collect()}
+
+    flagged = set(pl[pl.return_initiated == True].order_id)
+    assert ids(worklist(o, l, "returns")) == flagged & set(po.order_id)
+    some_id = sorted(po.order_id)[0]
+    assert ids(worklist(o, l, "returns", filters=OrderFilters(order_id=some_id))) == {some_id}
+    not_flagged = set(pl[pl.return_initiated == False].order_id)
+    assert ids(worklist(o, l, "returns", line_filters=LineFilters(return_initiated=False))) == not_flagged
+    from orderlens.operators.lists import search_orders
+    # A search replaces the default: every match is listed, flagged or not.
+    assert ids(worklist(o, l, "returns", search="kala")) == ids(search_orders(o, l, "kala"))
+    returned = set(po[po.order_status == "returned"].order_id)
+    assert ids(worklist(o, l, "claims")) == returned
+    assert ids(worklist(o, l, "claims", filters=OrderFilters(status="cancelled"))) == set(
+        po[po.order_status == "cancelled"].order_id)
+    assert ids(worklist(o, l, "claims", filters=OrderFilters(order_id=some_id))) == {some_id}
