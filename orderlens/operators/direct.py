@@ -344,7 +344,9 @@ def export_frame(orders_with_items: DataFrame) -> DataFrame:
         if dtype == "double":
             c = _fixed(c, 2)
         elif dtype == "timestamp":
-            c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ssXXX")
+            # RFC 3339 in UTC, whatever the session time zone.
+            c = F.concat(F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss"),
+                         F.lit("Z"))
         elif dtype == "date":
             c = F.date_format(c, "yyyy-MM-dd")
         else:
