@@ -80,33 +80,38 @@ def top_n_with_others(slices: DataFrame, label_col: str, value_col: str, n: int,
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], sums: dict[str, Column] | None = None,
-                   maxes: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+                   maxes: dict[str, Column] | None = None, partitions: int | None = None,
+                   group_by: Sequence[str] = ()) -> DataFrame:
     """Add inclusive running sums and running maxima over a total order, without one-task windows.
 
-    Rows are range-partitioned on ``order`` and written once (as in
-    ``ordered_rank``); each partition computes its local running values with a
-    window over that partition only, and a per-partition offset table (one row
-    per partition) carries the totals of earlier partitions. Running maxima
-    skip NULLs and are NULL until the first non-NULL value.
+    With ``group_by``, the totals restart for each group. Rows are
+    range-partitioned on the group keys and ``order`` and written once (as in
+    ``ordered_rank``), so even a group holding most rows is spread over many
+    partitions. Each partition computes its local running values with a window
+    over that partition only, and an offset table (one row per partition and
+    group) carries the totals of the group's rows in earlier partitions.
+    Running maxima skip NULLs and are NULL until the first non-NULL value.
     """
-    sums, maxes = sums or {}, maxes or {}
+    sums, maxes, keys = sums or {}, maxes or {}, list(group_by)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     inputs = [c.alias(f"_in_{k}") for k, c in {**sums, **maxes}.items()]
-    ordered = df.select("*", *inputs).repartitionByRange(n, *order)
+    ordered = df.select("*", *inputs).repartitionByRange(n, *[F.col(k).asc() for k in keys], *order)
     tagged = materialize(ordered.withColumn(_PART, F.spark_partition_id()), "scanned")
-    upto = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = (Window.partitionBy(_PART, *keys).orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = tagged.select("*", *[F.sum(f"_in_{k}").over(upto).alias(f"_ls_{k}") for k in sums],
                           *[F.max(f"_in_{k}").over(upto).alias(f"_lm_{k}") for k in maxes])
-    totals = tagged.groupBy(_PART).agg(*[F.sum(f"_in_{k}").alias(f"_ts_{k}") for k in sums],
-                                       *[F.max(f"_in_{k}").alias(f"_tm_{k}") for k in maxes],
-                                       F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PART, *[F.coalesce(F.sum(f"_ts_{k}").over(before), F.lit(0)).alias(f"_os_{k}")
-                                     for k in sums],
+    totals = tagged.groupBy(_PART, *keys).agg(*[F.sum(f"_in_{k}").alias(f"_ts_{k}") for k in sums],
+                                              *[F.max(f"_in_{k}").alias(f"_tm_{k}") for k in maxes],
+                                              F.count(F.lit(1)).alias("_rows"))
+    # One row per partition a group spans, so each group's window here is short.
+    before = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PART, *keys,
+                            *[F.coalesce(F.sum(f"_ts_{k}").over(before), F.lit(0)).alias(f"_os_{k}") for k in sums],
                             *[F.max(f"_tm_{k}").over(before).alias(f"_om_{k}") for k in maxes])
-    # offsets holds one row per partition: a bounded broadcast.
-    out = local.join(F.broadcast(offsets), _PART)
+    # Without groups the offsets hold one row per partition: a bounded broadcast.
+    out = local.join(F.broadcast(offsets) if not keys else offsets, [_PART, *keys])
     for k in sums:
         out = out.withColumn(k, F.coalesce(F.col(f"_ls_{k}"), F.lit(0)) + F.col(f"_os_{k}"))
     for k in maxes:
