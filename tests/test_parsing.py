@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from orderlens.operators import courier as K
 from orderlens.operators import ingest as I
