@@ -315,3 +315,32 @@ REPEAT_CUSTOMERS_IN_RANGE = _repeat(
     "nullif(regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g'), '')", "trim(phone)",
     "coalesce(date_confirmed, date_add) >= TIMESTAMPTZ '2026-01-01 00:00:00+00' "
     "AND coalesce(date_confirmed, date_add) < TIMESTAMPTZ '2026-07-01 00:00:00+00'")
+
+
+def _export_value(name: str, kind: str) -> str:
+    if kind == "double":
+        return f"printf('%.2f', {name})"
+    if kind == "timestamp":
+        return f"strftime({name} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ')"
+    if kind == "date":
+        return f"strftime({name}, '%Y-%m-%d')"
+    return f"CAST({name} AS VARCHAR)"
+
+
+# The 35 export columns and their stored types, in export order.
+_EXPORT_COLUMNS = (
+    ("order_id", "text"), ("source", "text"), ("order_status", "text"), ("payment_status", "text"),
+    ("priority", "text"), ("amount", "double"), ("advance_amount", "double"), ("cod_amount", "double"),
+    ("customer_name", "text"), ("mobile", "text"), ("alternate_mobile", "text"), ("email", "text"),
+    ("alternate_email", "text"), ("address", "text"), ("landmark", "text"), ("city", "text"), ("state", "text"),
+    ("country", "text"), ("pincode", "text"), ("remarks", "text"), ("issues", "text"), ("shipment_type", "text"),
+    ("service_type", "text"), ("pickup_location", "text"), ("package_count", "text"), ("total_weight", "double"),
+    ("length_cm", "double"), ("width_cm", "double"), ("height_cm", "double"), ("invoice_date", "date"),
+    ("courier_name", "text"), ("awb", "text"), ("courier_status", "text"), ("created_at", "timestamp"),
+)
+
+DIRECT_ORDER_EXPORT_ROWS = "WITH e AS (" + EXPORT_DIRECT_ORDERS + """)
+SELECT """ + ",\n       ".join(f"{_export_value('l.' + n, k)} AS {n}" for n, k in _EXPORT_COLUMNS) + """,
+       e.items_text
+FROM direct_orders l JOIN e USING (order_id) WHERE l.deleted_at IS NULL
+"""
