@@ -359,7 +359,7 @@ def write_export(rows: DataFrame, path: str) -> None:
     """Write export rows as one CSV file with a header, newest first; NULL is empty."""
     (rows.orderBy(F.col("_created").desc(), F.col("order_id")).drop("_created")
      .coalesce(1)
-     .write.mode("overwrite")
+     .write
      .option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

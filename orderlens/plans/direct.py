@@ -85,7 +85,7 @@ def shipment_manifest(spark, folder, out_dir: str | None = None) -> DataFrame:
     ready = D.readiness(D.with_items(D.live(t.direct_orders), t.direct_items)).where(F.col("ready"))
     out = D.manifest(ready)
     if out_dir:
-        out.write.mode("overwrite").json(out_dir)
+        out.write.json(out_dir)
     return out
 
 
@@ -113,8 +113,8 @@ def soft_delete_direct_orders(spark, folder, out_dir: str | None = None) -> Data
     deletes = unique_requests(t.edit_requests, "direct_delete").select("order_id", "received_at", "request_id")
     updated, not_found = D.soft_delete(t.direct_orders, deletes)
     if out_dir:
-        updated.write.mode("overwrite").parquet(f"{out_dir}/direct_orders")
-        not_found.write.mode("overwrite").parquet(f"{out_dir}/not_found")
+        updated.write.parquet(f"{out_dir}/direct_orders")
+        not_found.write.parquet(f"{out_dir}/not_found")
     return updated.select("order_id", "deleted_at")
 
 
@@ -127,9 +127,9 @@ def apply_direct_changes(spark, folder, out_dir: str | None = None) -> DataFrame
     t = Tables(spark, folder)
     orders, items, rejected = apply_changes(t.direct_orders, t.direct_items, t.edit_requests)
     if out_dir:
-        orders.drop("created").write.mode("overwrite").parquet(f"{out_dir}/direct_orders")
-        items.write.mode("overwrite").parquet(f"{out_dir}/direct_items")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+        orders.drop("created").write.parquet(f"{out_dir}/direct_orders")
+        items.write.parquet(f"{out_dir}/direct_items")
+        rejected.write.parquet(f"{out_dir}/rejected")
     counts = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
     return (orders.join(counts, "order_id", "left")
             .select("order_id", "order_status", "payment_status", "priority", "cod_amount",
@@ -141,7 +141,7 @@ def book_shipments(spark, folder, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     updated = apply_bookings(t.direct_orders, booking_results(t.courier_replies))
     if out_dir:
-        updated.drop("booked").write.mode("overwrite").parquet(f"{out_dir}/direct_orders")
+        updated.drop("booked").write.parquet(f"{out_dir}/direct_orders")
     return updated.where(F.col("booked")).select("order_id", "awb", "courier_order_id", "courier_status",
                                                  "manifested_at", "order_status")
 
@@ -155,7 +155,7 @@ def bulk_dispatch_report(spark, folder, out_dir: str | None = None) -> DataFrame
     if out_dir:
         out.agg(F.count(F.lit(1)).alias("requested"), F.count_if(F.col("outcome") == "success").alias("success"),
                 F.count_if(F.col("outcome") != "success").alias("failed")
-                ).write.mode("overwrite").parquet(f"{out_dir}/report")
+                ).write.parquet(f"{out_dir}/report")
     return out
 
 

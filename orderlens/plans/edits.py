@@ -18,7 +18,7 @@ from orderlens.sources.tables import Tables
 def _write(out_dir: str | None, **tables: DataFrame) -> None:
     if out_dir:
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            df.write.parquet(f"{out_dir}/{name}")
 
 
 def _order_patches(t: Tables) -> DataFrame:

@@ -25,7 +25,7 @@ from orderlens.sources.tables import Tables
 def _write(out_dir: str | None, **tables: DataFrame) -> None:
     if out_dir:
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            df.write.parquet(f"{out_dir}/{name}")
 
 
 def catalog(t: Tables) -> DataFrame:
@@ -194,7 +194,7 @@ def contact_sheet(spark: SparkSession, folder: str, known_phones: DataFrame | No
     t = Tables(spark, folder)
     sheet = contact_rows(t, t.mp_orders, known_phones)
     if out_dir:
-        (sheet.orderBy("_t", "order_id").drop("_t", "_digits").coalesce(1).write.mode("overwrite")
+        (sheet.orderBy("_t", "order_id").drop("_t", "_digits").coalesce(1).write
          .option("header", True).option("escape", '"').csv(f"{out_dir}/contact_sheet"))
         phones = sheet.where(F.col("_digits") != "").select(F.col("_digits").alias("phone"))
         if known_phones is not None:
