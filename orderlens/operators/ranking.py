@@ -20,6 +20,12 @@ _PART = "_rank_part"
 _LOCAL = "_rank_local"
 
 
+def _range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``order``. Without a count, adaptive execution sizes the partitions; it only
+    merges neighbouring ranges, so partition ids stay in sort order."""
+    return df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+
+
 def ordered_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
                  partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
@@ -27,9 +33,7 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     ``order`` must be a total order (end it with a unique key); ties would
     make the numbering depend on shuffle arrival order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = _range_partitioned(df, order, partitions).sortWithinPartitions(*order)
     tagged = (ordered
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)))
@@ -93,10 +97,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: dict[str, Colum
     Running maxima skip NULLs and are NULL until the first non-NULL value.
     """
     sums, maxes, keys = sums or {}, maxes or {}, list(group_by)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     inputs = [c.alias(f"_in_{k}") for k, c in {**sums, **maxes}.items()]
-    ordered = df.select("*", *inputs).repartitionByRange(n, *[F.col(k).asc() for k in keys], *order)
+    ordered = _range_partitioned(df.select("*", *inputs), [F.col(k).asc() for k in keys] + list(order), partitions)
     tagged = materialize(ordered.withColumn(_PART, F.spark_partition_id()), "scanned")
     upto = (Window.partitionBy(_PART, *keys).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -21,7 +21,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="orderlens-tests", shuffle_partitions=8,
+    # ORDERLENS_TEST_PARTITIONS runs the suite with another shuffle partition count.
+    partitions = int(os.environ.get("ORDERLENS_TEST_PARTITIONS", "8"))
+    session = build_session("local[4]", app_name="orderlens-tests", shuffle_partitions=partitions,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
