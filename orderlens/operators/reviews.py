@@ -54,7 +54,9 @@ def review_queue(orders: DataFrame, lines: DataFrame, intents: DataFrame, settin
     # The settings table lists the country's states and territories: a few dozen rows.
     due = (o.join(broadcast_if_small(state_aliases(settings)), "alias")
            .where(F.col("t") <= F.lit(as_of) - F.make_dt_interval(F.col("followup_days"))))
-    j = (due.join(_real_line_summary(lines), "order_id", "left")
+    # Summarise only the lines of due orders; both sides are then partitioned on order_id.
+    due_lines = lines.join(due.select("order_id"), "order_id", "left_semi")
+    j = (due.join(_real_line_summary(due_lines), "order_id", "left")
          .join(intents.select("order_id", "review_confidence", "review_request_status"), "order_id", "left"))
     out = j.select(
         "order_id", "t",
