@@ -9,7 +9,10 @@
 3. Blocks that still hold sets of different components are searched in full,
    tree by tree. Links inside one component are not looked for again.
 
-No pair is skipped: a link between two components is always found by step 3.
+Before sets are sent to a tree, their element counts per bin are compared. The
+counts bound the sets' difference from below, so only sets without any possible
+partner stay out. No pair is skipped: a link between two components is always
+found by step 3.
 """
 
 from __future__ import annotations
@@ -23,12 +26,22 @@ from pyspark.sql import DataFrame, functions as F
 
 from orderlens.llm.components import components
 from orderlens.llm.prefix_tree import PrefixTree
+from orderlens.llm.runs import runs
 from orderlens.llm.words import mix, shingles, words
 from orderlens.session import materialize
 
 # Sets in one prefix tree; a larger block is dealt over several trees.
 TREE_SETS = 256
 
+# Bins of the element counts that are compared before the sets themselves.
+BINS = 128
+
+# Sizes within one class differ by this factor at most; wider classes need more ranges, narrower ones more double keys.
+CLASS_WIDTH = 1.4
+
+# Up to so many 8-byte ids are broadcast to pick texts; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
 # Rows without an id get one from their text, above every real id.
 NO_ID = 1 << 62
 
@@ -41,11 +54,11 @@ def row_ids() -> F.Column:
 class Blocks:
     """Block keys of n-gram sets for a Jaccard threshold of num / den.
 
-    Sizes fall into classes so wide that similar sets are in the same or
-    neighbouring ones. A set has keys for its own class and the next. There, two
-    similar sets differ in at most ``differ`` elements. With two more ranges than
-    that, at least two ranges are equal, and one of them has content unless a set
-    has two empty ranges; such a set's empty ranges are keys too.
+    Sizes fall into classes. A set has keys for its own class, and for the next one
+    if a set there can be similar to it. In a class two similar sets differ in at
+    most ``differ`` elements. With two more ranges than that, at least two ranges are
+    equal, and one of them has content unless a set has two empty ranges; such a set's
+    empty ranges are keys too.
     """
 
     def __init__(self, num: int, den: int):
@@ -54,14 +67,17 @@ class Blocks:
 
     def _class_of(self, size: int) -> int:
         while self.firsts[-3:][0] <= size:
-            self.firsts.append(self.firsts[-1] * self.den // self.num + 1)
+            self.firsts.append(int(self.firsts[-1] * CLASS_WIDTH) + 1)
         return int(np.searchsorted(self.firsts, size, "right")) - 1
 
     def keys(self, ordered: np.ndarray) -> np.ndarray:
         own = self._class_of(len(ordered))
+        levels = [own]
+        if self.den * len(ordered) >= self.num * self.firsts[own + 1]:
+            levels.append(own + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ordered), dtype=np.uint64)])
         out = []
-        for level in (own, own + 1):
+        for level in levels:
             largest = self.firsts[level + 1] - 1
             differ = 2 * largest * (self.den - self.num) // (self.den + self.num)
             ranges = differ + 2 if differ else 1
@@ -92,24 +108,25 @@ def _set_id(ordered: np.ndarray) -> int:
 
 
 def signatures(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """(row_id, n_shingles, set_id, keys) per document; keys are the block keys of its set."""
+    """(row_id, n_shingles, set_id, bins, keys) per document: element counts and block keys of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(num, den)
         for batch in batches:
-            counts, ids, keys = [], [], []
+            counts, ids, bins, keys = [], [], [], []
             for one in _sets(batch.column(1), size):
                 counts.append(len(one))
                 ids.append(_set_id(one))
+                bins.append(np.bincount((one % np.uint64(BINS)).view(np.int64), minlength=BINS).astype(np.uint8).tobytes())
                 keys.append(blocks.keys(one) if len(one) else np.empty(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()), pa.array(bins, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int64()))],
-                ["row_id", "n_shingles", "set_id", "keys"])
+                ["row_id", "n_shingles", "set_id", "bins", "keys"])
 
     return (docs.select(row_ids().alias("row_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(run, "row_id long, n_shingles long, set_id long, keys array<long>"))
+            .mapInArrow(run, "row_id long, n_shingles long, set_id long, bins binary, keys array<long>"))
 
 
 def _grams_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -122,54 +139,77 @@ def _grams_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                                              ["set_id", "grams"])
 
     texts = docs.select(row_ids().alias("row_id"), F.col("text").cast("string").alias("text"))
+    wanted = materialize(wanted, "wanted")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     return (texts.join(wanted, "row_id", "left_semi").select("text")
             .mapInArrow(run, "set_id long, grams binary").dropDuplicates(["set_id"]))
 
 
-def tree_links(rows: DataFrame, num: int, den: int) -> DataFrame:
-    """Links (a, b) between the sets that ask and the sets stored in each block.
+def with_partner(rows: DataFrame, counts: DataFrame, num: int, den: int) -> DataFrame:
+    """The rows (block, asks, set_id, component) whose element counts allow a link to another component in their block.
 
-    ``rows``: block, asks (else stored), set_id, component, grams. Only links between
-    different components are returned.
+    ``counts``: n_shingles and bins per set_id.
     """
-    def search(asking: list, stored: list) -> Iterator[tuple[int, int]]:
-        tree = PrefixTree([np.frombuffer(g, np.uint64) for _, _, g in stored], num, den)
-        for a, group, grams in asking:
-            for i in tree.similar(np.frombuffer(grams, np.uint64)):
-                if stored[i][1] != group:
-                    yield a, stored[i][0]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pack(links: list[tuple[int, int]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+        for block in runs(batches, "block"):
+            asks = block.column("asks").to_numpy()
+            group, size = block.column("component").to_numpy(), block.column("n_shingles").to_numpy()
+            bins = np.frombuffer(b"".join(block.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+            stored = np.flatnonzero(~asks)
+            keep = np.zeros(len(asks), bool)
+            for a in np.flatnonzero(asks):
+                # Counts wrap at 256, and so does their difference: it never exceeds the true one.
+                least = np.abs((bins[stored] - bins[a]).view(np.int8).astype(np.int16)).sum(axis=1)
+                both = size[stored] + size[a]
+                hit = stored[(den * (both - least) >= num * (both + least)) & (group[stored] != group[a])]
+                keep[hit] = True
+                keep[a] = len(hit) > 0
+            if keep.any():
+                yield from (block.select(["block", "asks", "set_id", "component"]).filter(pa.array(keep)).combine_chunks()
+                            .to_batches())
+
+    return (rows.join(counts, "set_id").select("block", "asks", "set_id", "component", "n_shingles", "bins")
+            .repartition("block").sortWithinPartitions("block")
+            .mapInArrow(run, "block long, asks boolean, set_id long, component long"))
+
+
+def tree_links(rows: DataFrame, grams: DataFrame, num: int, den: int) -> DataFrame:
+    """Links (a, b) between the sets that ask and the sets stored in each block.
 
-        block, asking, stored = None, [], []
-        for batch in batches:
-            found: list[tuple[int, int]] = []
-            for name, asks, set_id, group, grams in zip(*(c.to_pylist() for c in batch.columns)):
-                if name != block:
-                    found += search(asking, stored)
-                    block, asking, stored = name, [], []
-                (asking if asks else stored).append((set_id, group, grams))
-            yield pack(found)
-        yield pack(list(search(asking, stored)))
-
-    return (rows.select("block", "asks", "set_id", "component", "grams").repartition("block")
+    ``rows``: block, asks (else stored), set_id, component. Each asking set gets one link
+    to every other component in which the tree finds a similar set.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in runs(batches, "block"):
+            sets = [(i, group, np.frombuffer(g, np.uint64)) for i, group, g in
+                    zip(*(block.column(c).to_pylist() for c in ("set_id", "component", "grams")))]
+            asks = block.column("asks").to_pylist()
+            stored = [one for one, asking in zip(sets, asks) if not asking]
+            tree = PrefixTree([one[2] for one in stored], num, den)
+            links = []
+            for (a, group, own), asking in zip(sets, asks):
+                if asking:
+                    near = {stored[i][1]: stored[i][0] for i in tree.similar(own)}
+                    links += [(a, b) for other, b in near.items() if other != group]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return (rows.join(grams, "set_id").select("block", "asks", "set_id", "component", "grams").repartition("block")
             .sortWithinPartitions("block").mapInArrow(run, "a long, b long"))
 
 
-def _leader_rows(pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """Tree rows that let each leader search its members, dealt over trees of about TREE_SETS."""
+def _leader_rows(pairs: DataFrame) -> DataFrame:
+    """Rows that let each leader search its members, dealt over trees of about TREE_SETS."""
     sizes = pairs.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / TREE_SETS).alias("trees"))
     dealt = pairs.join(sizes, "leader").withColumn("tree", F.pmod(F.xxhash64("member"), "trees"))
     block = F.xxhash64("leader", "tree").alias("block")
     asks = (sizes.withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("trees") - 1)))
             .select(block, F.lit(True).alias("asks"), F.col("leader").alias("set_id")))
     stored = dealt.select(block, F.lit(False).alias("asks"), F.col("member").alias("set_id"))
-    return asks.union(stored).join(grams, "set_id").withColumn("component", F.col("set_id"))
+    return asks.union(stored).withColumn("component", F.col("set_id"))
 
 
-def _open_rows(members: DataFrame, grams: DataFrame) -> DataFrame:
+def _open_rows(members: DataFrame) -> DataFrame:
     """Tree rows for a full search of blocks (key, set_id, component), each pair of their trees once."""
     sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / TREE_SETS).alias("trees"))
     dealt = members.join(sizes, "key").withColumn("tree", F.pmod(F.xxhash64("set_id"), "trees"))
@@ -179,7 +219,7 @@ def _open_rows(members: DataFrame, grams: DataFrame) -> DataFrame:
                                                   F.lit(True).alias("asks"), "set_id", "component")
     stored = dealt.withColumn("other", onward).select(F.xxhash64("key", "tree", "other").alias("block"),
                                                       F.lit(False).alias("asks"), "set_id", "component")
-    return asks.union(stored).join(grams, "set_id")
+    return asks.union(stored)
 
 
 def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
@@ -200,12 +240,15 @@ def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) ->
     members = materialize(keyed.join(shared.select("key", "leader"), "key").distinct(), "blocks")
 
     involved = members.select("set_id").distinct()
+    candidates = materialize(filled.select("set_id", "n_shingles", "bins").join(involved, "set_id", "left_semi")
+                             .dropDuplicates(["set_id"]), "candidates")
     first = filled.groupBy("set_id").agg(F.min("row_id").alias("row_id")).join(involved, "set_id", "left_semi")
     grams = materialize(_grams_of(docs, first.select("row_id"), size), "grams")
 
     pairs = members.where("leader <> set_id").select("leader", F.col("set_id").alias("member"))
     nearest = pairs.groupBy("member").agg(F.min("leader").alias("leader")).select("leader", "member")
-    links = materialize(tree_links(_leader_rows(nearest, grams), num, den), "links")
+    search = lambda rows: tree_links(with_partner(rows, candidates, num, den), grams, num, den)
+    links = materialize(search(_leader_rows(nearest)), "links")
     found = materialize(components(links), "components")
 
     def labelled(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -213,14 +256,14 @@ def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) ->
         return df.join(groups, column, "left").withColumn(name, F.coalesce(name, column))
 
     open_pairs = labelled(labelled(pairs.distinct(), "member", "_m"), "leader", "_l").where("_m <> _l")
-    more = tree_links(_leader_rows(open_pairs.select("leader", "member"), grams), num, den)
+    more = search(_leader_rows(open_pairs.select("leader", "member")))
     links = materialize(links.union(more), "links")
     found = materialize(components(links), "components")
 
     grouped = labelled(members.select("key", "set_id"), "set_id", "component")
     still_open = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                              F.count(F.lit(1)).alias("sets")).where("low < high and sets > 2"))
-    more = tree_links(_open_rows(grouped.join(still_open.select("key"), "key"), grams), num, den)
+    more = search(_open_rows(grouped.join(still_open.select("key"), "key")))
     found = components(links.union(more))
 
     # A component is named after its smallest row, which also holds for texts with equal sets.

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from orderlens.llm.components import components
+from orderlens.llm.runs import runs
 from orderlens.session import materialize
 
 # The rotation is learned from this many vectors at most; every vector is indexed.
@@ -143,18 +144,9 @@ def vector_links(vectors: DataFrame, at_least: float = 0.98) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(linked[hit]), pa.array(lowest[hit])],
                                               ["a", "linked", "b"])
 
-        rest = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rest, rows]) if rest is not None else rows
-            bucket = rows.column("bucket").to_numpy()
-            cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1)] if len(bucket) else [0]
-            for a, b in zip(cuts, cuts[1:]):
-                if b - a > 1 and (out := links(rows.slice(a, b - a))) is not None:
-                    yield out
-            rest = rows.slice(cuts[-1])
-        if rest is not None and (out := links(rest)) is not None:
-            yield out
+        for rows in runs(batches, "bucket"):
+            if (out := links(rows)) is not None:
+                yield out
 
     found = materialize(met.repartition("bucket").sortWithinPartitions("bucket")
                         .select("bucket", "same", "copies", "code", "table", "side", "unit")
