@@ -9,8 +9,8 @@
 3. Blocks that still hold sets of different components are searched in full,
    tree by tree. Links inside one component are not looked for again.
 
-Before sets are sent to a tree, their element counts per bin are compared. The
-counts bound the sets' difference from below, so only sets without any possible
+Before sets are sent to a tree, the parities of their elements per bin are compared.
+They bound the sets' difference from below, so only sets without any possible
 partner stay out. No pair is skipped: a link between two components is always
 found by step 3.
 """
@@ -33,9 +33,6 @@ from orderlens.session import materialize
 # Sets in one prefix tree; a larger block is dealt over several trees.
 TREE_SETS = 256
 
-# Bins of the element counts that are compared before the sets themselves.
-BINS = 128
-
 # Sizes within one class differ by this factor at most; wider classes need more ranges, narrower ones more double keys.
 CLASS_WIDTH = 1.4
 
@@ -107,8 +104,21 @@ def _set_id(ordered: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def parities(one: np.ndarray) -> np.ndarray:
+    """For each of at least 2 * len(one) bins, whether it holds an odd number of elements; 64 bins a word."""
+    bins = 64 << max(0, (2 * len(one) - 1).bit_length() - 6)
+    odd = np.bincount((one % np.uint64(bins)).view(np.int64), minlength=bins).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def folded(bins: list[bytes]) -> np.ndarray:
+    """Parities of several sets with equally many bins: halves of the longer ones are put together."""
+    shortest = min(map(len, bins)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, shortest)) for b in bins])
+
+
 def signatures(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
-    """(row_id, n_shingles, set_id, bins, keys) per document: element counts and block keys of its set."""
+    """(row_id, n_shingles, set_id, bins, keys) per document: bin parities and block keys of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(num, den)
         for batch in batches:
@@ -116,7 +126,7 @@ def signatures(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
             for one in _sets(batch.column(1), size):
                 counts.append(len(one))
                 ids.append(_set_id(one))
-                bins.append(np.bincount((one % np.uint64(BINS)).view(np.int64), minlength=BINS).astype(np.uint8).tobytes())
+                bins.append(parities(one).tobytes())
                 keys.append(blocks.keys(one) if len(one) else np.empty(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
@@ -147,7 +157,7 @@ def _grams_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def with_partner(rows: DataFrame, counts: DataFrame, num: int, den: int) -> DataFrame:
-    """The rows (block, asks, set_id, component) whose element counts allow a link to another component in their block.
+    """The rows (block, asks, set_id, component) whose bin parities allow a link to another component in their block.
 
     ``counts``: n_shingles and bins per set_id.
     """
@@ -155,12 +165,11 @@ def with_partner(rows: DataFrame, counts: DataFrame, num: int, den: int) -> Data
         for block in runs(batches, "block"):
             asks = block.column("asks").to_numpy()
             group, size = block.column("component").to_numpy(), block.column("n_shingles").to_numpy()
-            bins = np.frombuffer(b"".join(block.column("bins").to_pylist()), np.uint8).reshape(-1, BINS)
+            bins = folded(block.column("bins").to_pylist())
             stored = np.flatnonzero(~asks)
             keep = np.zeros(len(asks), bool)
             for a in np.flatnonzero(asks):
-                # Counts wrap at 256, and so does their difference: it never exceeds the true one.
-                least = np.abs((bins[stored] - bins[a]).view(np.int8).astype(np.int16)).sum(axis=1)
+                least = np.bitwise_count(bins[stored] ^ bins[a]).sum(axis=1, dtype=np.int64)
                 both = size[stored] + size[a]
                 hit = stored[(den * (both - least) >= num * (both + least)) & (group[stored] != group[a])]
                 keep[hit] = True
@@ -263,7 +272,13 @@ def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) ->
     grouped = labelled(members.select("key", "set_id"), "set_id", "component")
     still_open = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                              F.count(F.lit(1)).alias("sets")).where("low < high and sets > 2"))
-    more = search(_open_rows(grouped.join(still_open.select("key"), "key")))
+    left = materialize(with_partner(_open_rows(grouped.join(still_open.select("key"), "key")), candidates, num, den), "open")
+    # The same few sets are left in many blocks, so blocks that share sets are searched as one.
+    lowest = left.groupBy("block").agg(F.min("set_id").alias("b"))
+    joined = components(left.join(lowest, "block").select(F.col("set_id").alias("a"), "b"))
+    regrouped = (left.select("set_id", "component").distinct()
+                 .join(joined.select(F.col("node").alias("set_id"), F.col("component").alias("key")), "set_id"))
+    more = tree_links(_open_rows(regrouped), grams, num, den)
     found = components(links.union(more))
 
     # A component is named after its smallest row, which also holds for texts with equal sets.

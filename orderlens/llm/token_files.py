@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from orderlens.llm.grammar import Grammar, compress, symbol_type
-from orderlens.llm.tokens import Encoder
+from orderlens.llm.tokens import shared_encoder
 from orderlens.session import shared_dir
 
 # A shard ends with the document that brings it to this many ids.
@@ -60,7 +60,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     rows are written as often as they come. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         part, first, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, ids, lengths = [], [], []
         for batch in batches:

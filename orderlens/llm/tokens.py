@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -18,11 +19,19 @@ SLOTS = 1 << 21
 REMEMBERED_IDS = 1 << 24
 
 
+# Bytes as a byte-level vocabulary writes them: visible characters stand for themselves, others for code points from 256.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_WRITTEN = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+
+
 def stretches(data: np.ndarray, texts: np.ndarray) -> Words:
-    """Cut texts before blanks that follow a visible character.
+    """Cut texts before blanks that follow a visible character, and after ASCII letters.
 
     A byte-level tokenizer always splits there, so the ids of a text are those of
-    its stretches in a row. Where the character before is not surely visible
+    its stretches in a row. Where the character before a blank is not surely visible
     (several code points of three bytes are blanks), there is no cut.
     """
     if not len(data):
@@ -31,7 +40,7 @@ def stretches(data: np.ndarray, texts: np.ndarray) -> Words:
     before = np.concatenate([np.zeros(2, np.uint8), data])[:len(data) + 1]
     last, earlier = before[1:], before[:-1]
     visible = ((last > 0x20) & (last < 0x7F)) | ((last >= 0x80) & (earlier >= 0xC3) & (earlier <= 0xDF))
-    first = ((data == 0x20) | (data == 0x0A)) & visible
+    first = ((data == 0x20) | (data == 0x0A)) & visible | _LETTER[last] & ~_LETTER[data] & (data < 0x80)
     edges = texts[:-1][texts[1:] > texts[:-1]]
     first[edges] = True
     starts = np.flatnonzero(first)
@@ -39,10 +48,12 @@ def stretches(data: np.ndarray, texts: np.ndarray) -> Words:
 
 
 class Encoder:
-    """Ids of texts by a byte-level tokenizer file; the texts' own special strings stay special to it."""
+    """Ids of texts by a byte-level tokenizer file; the strings of its special tokens are ordinary text."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self._forget()
 
@@ -52,12 +63,18 @@ class Encoder:
         self.filled = 0
         self.ids = np.empty(1 << 16, np.uint32)
 
+    def _ids(self, text: str) -> list[int]:
+        if not (text[1:] if text[0] == " " else text).isalpha():
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        # The tokenizer doesn't split a word any further, so its vocabulary model can read it at once.
+        return [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(_WRITTEN))]
+
     def _learn(self, found: Words, which: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(begin among the remembered ids, length) of the given stretches, now remembered."""
         _, example, same = np.unique(hashes, return_index=True, return_inverse=True)
         raw, which = found.data.tobytes(), which[example]
         texts = [raw[a:b].decode() for a, b in zip(found.starts[which].tolist(), found.ends[which].tolist())]
-        new = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        new = [self._ids(text) for text in texts]
         lengths = np.fromiter(map(len, new), np.int64, len(new))
         total = int(lengths.sum())
         while self.filled + total > len(self.ids):
@@ -88,3 +105,9 @@ class Encoder:
             ends = np.cumsum(lengths)
             ids = self.ids[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
             yield ids, np.concatenate([[0], ends])[found.owners]
+
+
+@cache
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of this process; later tasks go on with what it remembers."""
+    return Encoder(path)
