@@ -3,14 +3,15 @@
 Only places whose word shingles occur in some benchmark item can resemble one. There,
 windows of each item's own size get a fingerprint. Fingerprints of 128 bits are cut
 into 16 blocks; two that differ in at most 31 bits differ in at most one bit of some
-block, so a table per block, entered with that bit either way, finds every item
-within the radius. The items found are compared shingle by shingle.
+block, so a table per block of all values that close finds every item within the
+radius. The items found are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from orderlens.llm.words import NOT_ALPHANUMERIC, mix, shingles, words
 SIZE, SIMILARITY = 5, 0.8
 BLOCKS, RADIUS = 16, 31
 # Benchmark text held by a task at once; a larger benchmark is searched in several passes.
-PASS_CHARS = 20_000_000
+PASS_CHARS = 2_000_000
 
 _FILTER = 1 << 20
 
@@ -60,14 +61,15 @@ class Items:
         self.weights = 1 / np.sqrt(items)
         self.maybe = np.zeros(_FILTER, bool)
         self.maybe[self.known % np.uint64(_FILTER)] = True
-        prints = [self._print(_signs(s) * self.weight(s)[:, None]) for s in self.sets]
-        self.prints = np.concatenate([np.empty((0, BLOCKS), np.uint8), *(p[None] for p in prints)])
-        near = [0, *(1 << k for k in range(8))]
-        self.tables = [[np.flatnonzero(np.isin(self.prints[:, b], [v ^ x for x in near])) for v in range(256)] for b in range(BLOCKS)]
+        prints = [np.packbits((_signs(s) * self.weight(s)[:, None]).sum(axis=0) > 0) for s in self.sets]
+        self.by_size = {size: np.flatnonzero(np.array(self.sizes) == size) for size in set(self.sizes)}
+        self.prints = {size: np.stack([prints[i] for i in own]) for size, own in self.by_size.items()}
 
-    @staticmethod
-    def _print(weighted: np.ndarray) -> np.ndarray:
-        return np.packbits(weighted.sum(axis=0) > 0)
+    @cached_property
+    def tables(self) -> dict[int, np.ndarray]:
+        """By size: for each block and each value of it, which items of that size differ in at most one bit. Made where it is used."""
+        values = np.arange(256, dtype=np.uint8)[None, :, None]
+        return {size: np.bitwise_count(own.T[:, None, :] ^ values) <= 1 for size, own in self.prints.items()}
 
     def weight(self, grams: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
@@ -86,7 +88,7 @@ class Items:
         return float(self.weight(shared).sum() / self.weight(both).sum())
 
     def search(self, grams: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int]]:
-        """item -> (similarity, start) of its most similar window, for items with one that is similar enough."""
+        """item -> (similarity, start) of the window with the nearest fingerprint that is similar enough."""
         found: dict[int, tuple[float, int]] = {}
         longest = max(self.sizes)
         # Windows reach over gaps shorter than themselves; farther hits are searched apart.
@@ -96,7 +98,7 @@ class Items:
             sums = np.zeros((len(part) + 1, BLOCKS * 8), np.float64)
             np.cumsum(_signs(part) * self.weight(part)[:, None], axis=0, out=sums[1:])
             counted = np.searchsorted(zone, np.arange(begin, end + 1))
-            for size in set(self.sizes):
+            for size, items in self.by_size.items():
                 width = min(size, len(part))
                 starts = np.arange(len(part) - width + 1)
                 # Shingles of no item weigh 1, the most, so a similar window has at least this share of known ones.
@@ -104,14 +106,13 @@ class Items:
                 if not len(starts):
                     continue
                 prints = np.packbits(sums[starts + width] - sums[starts] > 0, axis=1)
-                for start, own in zip(starts.tolist(), prints):
-                    near = np.unique(np.concatenate([self.tables[b][v] for b, v in enumerate(own.tolist())]))
-                    near = near[np.bitwise_count(self.prints[near] ^ own).sum(axis=1) <= RADIUS]
-                    for item in near.tolist():
-                        if self.sizes[item] == size and found.get(item, (0,))[0] < 1:
-                            similar = self.similarity(item, part[start:start + width])
-                            if similar >= max(SIMILARITY, found.get(item, (0,))[0] + 1e-9):
-                                found[item] = (similar, begin + start)
+                met = np.logical_or.reduce([table[prints[:, b]] for b, table in enumerate(self.tables[size])])
+                window, item = np.nonzero(met)
+                apart = np.bitwise_count(prints[window] ^ self.prints[size][item]).sum(axis=1)
+                for k in np.argsort(apart, kind="stable")[:np.count_nonzero(apart <= RADIUS)].tolist():
+                    name, start = int(items[item[k]]), int(starts[window[k]])
+                    if name not in found and (similar := self.similarity(name, part[start:start + width])) >= SIMILARITY:
+                        found[name] = (similar, begin + start)
         return found
 
     def leaks(self, texts: pa.Array) -> Iterator[Leak]:
@@ -138,7 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, start_word, n_words, similarity.
 
     A window of the item's size is a leak at a weighted Jaccard similarity of 0.8 or more on
-    five-word shingles; the most similar window is returned. Words are runs of letters and
+    five-word shingles; the window with the nearest fingerprint is returned. Words are runs of letters and
     digits, A-Z lower-cased. Null and empty texts hold nothing, null items are not looked for.
     """
     columns = ["doc_id", "item_id", "start_word", "n_words", "similarity"]

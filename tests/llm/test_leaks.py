@@ -18,7 +18,7 @@ def most_similar(text, item):
 
 
 def test_leaks_equal_all_windows(spark, monkeypatch):
-    monkeypatch.setattr(L, "PASS_CHARS", 6000)   # so that the benchmark takes several passes
+    monkeypatch.setattr(L, "PASS_CHARS", 9000)   # so that the benchmark takes several passes
     rng = random.Random(8)
     draw = lambda n: rng.choices([f"w{i}" for i in range(2000)], k=n)
     items = [draw(rng.randint(12, 70)) for _ in range(60)]
