@@ -14,6 +14,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from orderlens.llm.spans import span_report
+
 # Characters between parts that belong to one credential.
 SCOPE = 200
 
@@ -95,14 +97,4 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def secret_report(spark, folder: str) -> DataFrame:
     """Secrets of all documents: counts per known form, a digest of those spans, and all spans."""
-    found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
-    rank = F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)])
-    ordered = F.transform(F.array_sort(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), rank[s["kind"]].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))),
-        lambda s: F.struct(F.concat_ws(":", s["kind"], s["start"], s["end"]).alias("text"), s["rank"].alias("rank")))
-    text = lambda spans: F.array_join(F.transform(spans, lambda s: s["text"]), ",")
-    known = F.filter("ordered", lambda s: s["rank"] < 3)
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return (found.withColumn("ordered", ordered)
-            .select("doc_id", count("assign"), count("access"), count("hex"),
-                    F.sha2(text(known).cast("binary"), 256).alias("base_sha256"), text(F.col("ordered")).alias("spans")))
+    return span_report(find_secrets(spark.read.parquet(f"{folder}/documents.parquet")), KINDS[:3], KINDS[3:])
