@@ -139,6 +139,12 @@ def signatures(docs: DataFrame, size: int, num: int, den: int) -> DataFrame:
             .mapInArrow(run, "row_id long, n_shingles long, set_id long, bins binary, keys array<long>"))
 
 
+def _id_list(ids: DataFrame) -> DataFrame:
+    """``ids``, one column of 8-byte numbers, written and marked for broadcast if their number allows it."""
+    ids = materialize(ids, "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _grams_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(set_id, grams) of the documents in ``wanted`` (row_id), one row per set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +155,7 @@ def _grams_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                                              ["set_id", "grams"])
 
     texts = docs.select(row_ids().alias("row_id"), F.col("text").cast("string").alias("text"))
-    wanted = materialize(wanted, "wanted")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    return (texts.join(wanted, "row_id", "left_semi").select("text")
+    return (texts.join(_id_list(wanted), "row_id", "left_semi").select("text")
             .mapInArrow(run, "set_id long, grams binary").dropDuplicates(["set_id"]))
 
 
@@ -305,6 +308,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Similarity is 0.8 or more on five-word shingles. Of rows with the same
     doc_id one stays. Rows without text or words are no duplicates of each other.
     """
-    kept = ngram_join(docs).where("row_id = component_id").select("row_id").distinct()
-    return (docs.withColumn("row_id", row_ids()).join(kept, "row_id", "left_semi")
-            .dropDuplicates(["row_id"]).select(*docs.columns))
+    rows = (ngram_join(docs).groupBy("row_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("row_id") == F.col("component_id")).alias("stays")))
+    rows = materialize(rows.where("n > 1 or not stays"), "duplicates")
+    named = docs.select(F.struct("*").alias("row"), row_ids().alias("row_id"))
+    # Only rows that share an id are shuffled; the others stay where they are.
+    single = named.join(_id_list(rows.select("row_id")), "row_id", "left_anti")
+    repeated = named.join(_id_list(rows.where("stays").select("row_id")), "row_id", "left_semi").dropDuplicates(["row_id"])
+    return single.union(repeated.select(*single.columns)).select("row.*")
