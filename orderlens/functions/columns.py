@@ -129,3 +129,9 @@ def whole_number_text(c: str | Column) -> Column:
 def sorted_join(values: Column, sep: str) -> Column:
     """Sorted distinct non-NULL values of an aggregated array joined by ``sep``; NULL when none."""
     return F.nullif(F.array_join(F.array_sort(F.array_distinct(values)), sep), F.lit(""))
+
+
+def is_json(body: Column) -> Column:
+    """Whether ``body`` is one whole JSON value: of any size, with nothing after it, repeated keys allowed."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.coalesce(values.isNotNull() & (F.size(values) == 1), F.lit(False))

@@ -44,7 +44,7 @@ def unique_replies(replies: DataFrame, kind: str) -> DataFrame:
 
 
 def valid_json() -> Column:
-    return F.try_parse_json(F.col("body")).isNotNull()
+    return C.is_json(F.col("body"))
 
 
 def _text_value(v: Column) -> Column:

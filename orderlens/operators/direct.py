@@ -171,7 +171,7 @@ def filter_orders(orders: DataFrame, items: DataFrame, f: DirectFilters) -> Data
 
 def page(orders: DataFrame, items: DataFrame, page_no: int = 1, size: int = 20) -> DataFrame:
     """One page of live direct orders, newest first, with items and the live total."""
-    size = size if 0 < size <= 500 else 20
+    size = min(size, 500) if size > 0 else 20
     d = live(orders)
     order = [F.col("created_at").desc(), F.col("order_id").asc()]
     top = top_k(d.select("order_id", "created_at"), order, page_no * size)

@@ -35,8 +35,8 @@ def catalog(t: Tables) -> DataFrame:
 def load_sku_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The catalogue sheet as one clean row per SKU; fails when no valid row exists."""
     cat = catalog(Tables(spark, folder))
+    require_rows(cat)
     if out_dir:
-        require_rows(cat)
         _write(out_dir, sku_catalog=cat)
     return cat
 
@@ -67,7 +67,7 @@ def import_tables(t: Tables, envelopes: DataFrame, stored_orders: DataFrame, sto
     orders = I.merge_orders(stored_orders, fed_orders, t.priority_rules, as_of)
     lines = I.merge_lines(stored_lines, good_lines, catalog(t), as_of)
     return {"mp_orders": orders, "mp_lines": lines, "rejected": rejected,
-            "report": _report(fed_orders, fed_lines, rejected), "fed_orders": fed_orders}
+            "report": _report(fed_orders, good_lines, rejected), "fed_orders": fed_orders}
 
 
 def import_order_feed(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -206,7 +206,7 @@ def contact_sheet(spark: SparkSession, folder: str, known_phones: DataFrame | No
 def import_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of one feed import: orders fetched, orders upserted, lines and errors."""
     fed_orders, fed_lines, rejected = feed_batch(Tables(spark, folder).feed_envelopes)
-    return _report(fed_orders, fed_lines, rejected)
+    return _report(fed_orders, fed_lines.where(F.col("order_id").isNotNull()), rejected)
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import json
 from datetime import datetime, timezone
 
 
+from orderlens.functions.columns import is_json
 from orderlens.operators import courier as K
 from orderlens.operators import ingest as I
 from orderlens.operators import texts as X
@@ -171,3 +172,10 @@ def test_catalog_csv_headers_and_last_duplicate(spark, tmp_path):
     row = cat[0]
     assert (row.sku, row.thickness, row.width_in_mm, row.length_in_mm, row.weight_kg, row.is_round) == (
         "AB-1", "3mm", 610.0, 914.0, 1.5, True)
+
+
+def test_json_bodies_are_judged_whole(spark):
+    bodies = {'{"a": 1}': True, '{"a": 1, "a": 2}': True, '{"a": 1} rest': False, '{"a": 1': False, '{"a": 1}, {"b": 2}': False, "": False,
+              "<html>": False, '{"a": [1, {"b": null}]}': True}
+    df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
+    assert {r[0]: r[1] for r in df.select("body", is_json(df["body"])).collect()} == {**bodies, None: False}
