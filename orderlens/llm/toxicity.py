@@ -55,8 +55,8 @@ def fit(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
     toxic = lambda x: 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
     for step in range(1, steps + 1):
         tp, tu = toxic(p), toxic(u)
-        # Loss of calling a text clean: log(1 + exp(z)); its slope is the toxic probability.
-        clean_risk = np.log1p(np.exp(u @ w)).mean() - prior * np.log1p(np.exp(p @ w)).mean()
+        # Loss of calling a text clean: log(1 + exp(z)), in a form that large z can't overflow; its slope is the toxic probability.
+        clean_risk = np.logaddexp(0, u @ w).mean() - prior * np.logaddexp(0, p @ w).mean()
         clean_slope = u.T @ tu / len(u) - prior * (p.T @ tp) / len(p)
         slope = prior * (p.T @ (tp - 1)) / len(p) + clean_slope if clean_risk >= 0 else -clean_slope
         slope[:-1] += 1e-4 * w[:-1]

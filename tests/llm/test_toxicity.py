@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import zlib
 
-from orderlens.llm.toxicity import learn, toxicity, toxicity_report, without_toxic
+import numpy as np
+
+from orderlens.llm.toxicity import fit, learn, toxicity, toxicity_report, without_toxic
 
 
 def test_held_out_accuracy(spark, tmp_path):
@@ -38,3 +40,10 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     model = learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity(docs, model).first().score < 0.3 and toxicity(docs.limit(0), model).count() == 0
+
+
+def test_long_texts_with_many_known_words_do_not_spoil_the_fit():
+    rng = np.random.default_rng(3)
+    toxic, clean = np.ones((200, 2000), np.float32), (rng.random((900, 2000)) < 0.01).astype(np.float32)
+    w = fit(toxic, np.vstack([clean, toxic[:100]]), 0.1)
+    assert (toxic @ w[:-1] + w[-1] > 0).all() and (clean @ w[:-1] + w[-1] < -1).mean() > 0.95
