@@ -18,6 +18,8 @@ from orderlens.functions import columns as C
 from orderlens.operators.ranking import ordered_rank
 
 BUCKET_SECONDS = 86400
+# Orders without a time share a bucket older than any day.
+NO_TIME = -(1 << 62)
 
 
 def phone_key() -> Column:
@@ -53,7 +55,7 @@ def repeat_groups(orders: DataFrame, lines: DataFrame, key: Column, display: Col
     Columns: ``key``, ``group_rank`` (by size desc, display name, key),
     ``group_size``, ``display_name`` (``display`` of the newest order by order
     time, ties to the higher id), ``order_id``, ``member_rank`` (newest first,
-    ties to the higher id) and ``products``. ``returns_only`` keeps orders with
+    ties to the higher id, orders without a time last) and ``products``. ``returns_only`` keeps orders with
     a return-flagged line; ``start`` and ``end`` bound the order time
     ``[start, end)``.
     """
@@ -67,7 +69,7 @@ def repeat_groups(orders: DataFrame, lines: DataFrame, key: Column, display: Col
         o = o.join(lines.where(F.col("return_initiated")).select("order_id"), "order_id", "left_semi")
     members = (o.select(key.alias("key"), "order_id", t.alias("t"), display.alias("display"))
                .where(F.col("key").isNotNull())
-               .withColumn("bucket", F.floor(F.unix_seconds("t") / BUCKET_SECONDS)))
+               .withColumn("bucket", F.coalesce(F.floor(F.unix_seconds("t") / BUCKET_SECONDS), F.lit(NO_TIME))))
     newest = F.struct("t", "order_id")
     per_bucket = members.groupBy("key", "bucket").agg(
         F.count(F.lit(1)).alias("n"), F.max_by("display", newest).alias("b_display"), F.max(newest).alias("b_newest"))

@@ -231,8 +231,8 @@ def requested_ids(review_requests: DataFrame) -> DataFrame:
            .select("received_at", "request_id", "list_pos", F.trim(F.col("raw")).alias("order_id"))
            .where(F.col("order_id").isNotNull() & (F.col("order_id") != "")))
     ranked = ordered_rank(ids, [F.col("received_at").asc(), F.col("request_id").asc(), F.col("list_pos").asc()],
-                          name="pos")
-    return ranked.select(F.col("pos").cast("long"), "order_id")
+                          name="pos", dtype="long")
+    return ranked.select("pos", "order_id")
 
 
 def lookup_orders(ids: DataFrame, orders: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def changed_orders(ids: DataFrame, orders: DataFrame, lines: DataFrame, intents:
                    since: datetime, until: datetime) -> DataFrame:
     """Distinct requested ids that are missing, or whose latest change is in ``(since, until]``."""
     seen = ids.groupBy("order_id").agg(F.min("pos").alias("first_pos"))
-    seen = ordered_rank(seen, [F.col("first_pos").asc(), F.col("order_id").asc()], name="seen_rank")
+    seen = ordered_rank(seen, [F.col("first_pos").asc(), F.col("order_id").asc()], name="seen_rank", dtype="long")
     line_max = lines.groupBy("order_id").agg(F.max("updated_at").alias("_l"))
     intent_max = intents.groupBy("order_id").agg(F.max("updated_at").alias("_r"))
     o = (orders.select("order_id", F.col("updated_at").alias("_o"), F.lit(True).alias("_known"))
@@ -259,7 +259,7 @@ def changed_orders(ids: DataFrame, orders: DataFrame, lines: DataFrame, intents:
     missing = F.col("_known").isNull()
     changed = (F.col("last_change") > F.lit(since)) & (F.col("last_change") <= F.lit(until))
     return (r.where(missing | changed)
-            .select("order_id", F.col("seen_rank").cast("long"), missing.alias("missing"), "last_change"))
+            .select("order_id", "seen_rank", missing.alias("missing"), "last_change"))
 
 
 # ------------------------------------------------------------ highlight tags

@@ -27,8 +27,8 @@ def _range_partitioned(df: DataFrame, order: Sequence[Column], partitions: int |
 
 
 def ordered_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
-                 partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+                 partitions: int | None = None, dtype: str = "int") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order``, of type ``dtype``.
 
     ``order`` must be a total order (end it with a unique key); ties would
     make the numbering depend on shuffle arrival order.
@@ -47,7 +47,7 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # offsets holds one row per partition: a bounded broadcast.
     return (tagged.join(F.broadcast(offsets), _PART)
-            .withColumn(name, (F.col("_offset") + F.col(_LOCAL) + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col(_LOCAL) + 1).cast(dtype))
             .drop(_PART, _LOCAL, "_offset"))
 
 

@@ -78,7 +78,7 @@ def test_repeat_groups_rank_a_hot_key_across_buckets(spark):
     # One made-up phone carries most orders, spread over many days; ties in time go to the higher id.
     base = datetime(2026, 1, 1, tzinfo=timezone.utc)
     rows = [(f"A{i:04d}", "+91 90000 11111", base + timedelta(hours=7 * (i // 2))) for i in range(600)]
-    rows += [("B1", "7000000001", base), ("B2", "7000000001", base), ("C1", "", base)]
+    rows += [("B1", "7000000001", base), ("B2", "7000000001", base), ("B3", "7000000001", None), ("C1", "", base)]
     orders = spark.createDataFrame(rows, "order_id string, phone string, date_confirmed timestamp").withColumn(
         "date_add", F.col("date_confirmed"))
     lines = spark.createDataFrame([], "order_id string, sku string, name string, is_discount_line boolean, "
@@ -90,7 +90,7 @@ def test_repeat_groups_rank_a_hot_key_across_buckets(spark):
     assert [r.order_id for r in hot] == [w[0] for w in want]
     assert {r.group_rank for r in hot} == {1} and hot[0].display_name == "+91 90000 11111"
     small = [r for r in out if r.key == "7000000001"]
-    assert sorted(r.member_rank for r in small) == [1, 2] and small[0].group_size == 2
+    assert {r.order_id: r.member_rank for r in small} == {"B2": 1, "B1": 2, "B3": 3} and small[0].group_size == 3
 
 
 def test_broadcast_only_under_the_limit(spark):
