@@ -26,6 +26,9 @@ PASS_CHARS = 2_000_000
 
 _FILTER = 1 << 20
 
+# Weight of a shingle that at most one item has.
+UNIT = 1024.0
+
 
 def _signs(grams: np.ndarray) -> np.ndarray:
     """+1 or -1 for each of 128 bits per shingle."""
@@ -57,13 +60,14 @@ class Items:
                     self.sizes.append(int(b - a))
                 at += 1
         self.known, items = np.unique(np.concatenate([np.empty(0, np.uint64), *self.sets]), return_counts=True)
-        # A shingle of many items says less about each.
-        self.weights = 1 / np.sqrt(items)
+        # A shingle of many items says less about each. Whole numbers keep sums exact in any order.
+        self.weights = np.round(UNIT / np.sqrt(items))
         self.maybe = np.zeros(_FILTER, bool)
         self.maybe[self.known % np.uint64(_FILTER)] = True
-        prints = [np.packbits((_signs(s) * self.weight(s)[:, None]).sum(axis=0) > 0) for s in self.sets]
-        self.by_size = {size: np.flatnonzero(np.array(self.sizes) == size) for size in set(self.sizes)}
-        self.prints = {size: np.stack([prints[i] for i in own]) for size, own in self.by_size.items()}
+        # Each item has a fingerprint with equal weights and one with its shingles' own.
+        prints = [np.packbits((_signs(s) * weight[:, None]).sum(axis=0) > 0) for s in self.sets for weight in (np.ones(len(s)), self.weight(s))]
+        self.by_size = {size: np.flatnonzero(np.array(self.sizes) == size).repeat(2) for size in set(self.sizes)}
+        self.prints = {size: np.stack([prints[2 * i + k % 2] for k, i in enumerate(own)]) for size, own in self.by_size.items()}
 
     @cached_property
     def tables(self) -> dict[int, np.ndarray]:
@@ -73,7 +77,7 @@ class Items:
 
     def weight(self, grams: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        return np.where(self.known[at] == grams, self.weights[at], 1.0)
+        return np.where(self.known[at] == grams, self.weights[at], UNIT)
 
     def places(self, grams: np.ndarray) -> np.ndarray:
         """Positions of shingles that some item has."""
@@ -82,10 +86,10 @@ class Items:
         return hit[self.known[at] == grams[hit]]
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        """Weight of the shared shingles over that of all."""
+        """Shared shingles over all, by number or by weight, whichever is more."""
         both = np.union1d(self.sets[item], window)
         shared = np.intersect1d(self.sets[item], window, assume_unique=False)
-        return float(self.weight(shared).sum() / self.weight(both).sum())
+        return max(len(shared) / len(both), float(self.weight(shared).sum() / self.weight(both).sum()))
 
     def search(self, grams: np.ndarray, hits: np.ndarray) -> dict[int, tuple[float, int]]:
         """item -> (similarity, start) of the window with the nearest fingerprint that is similar enough."""
@@ -95,17 +99,21 @@ class Items:
         for zone in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
             begin, end = max(0, zone[0] - longest), min(len(grams), zone[-1] + longest)
             part = grams[begin:end]
-            sums = np.zeros((len(part) + 1, BLOCKS * 8), np.float64)
-            np.cumsum(_signs(part) * self.weight(part)[:, None], axis=0, out=sums[1:])
+            signs, weight = _signs(part), self.weight(part)
+            sums = np.zeros((1 + (weight < UNIT).any(), len(part) + 1, BLOCKS * 8), np.float64)
+            np.cumsum(signs, axis=0, out=sums[0, 1:])
+            if len(sums) > 1:
+                np.cumsum(signs * weight[:, None], axis=0, out=sums[1, 1:])
             counted = np.searchsorted(zone, np.arange(begin, end + 1))
             for size, items in self.by_size.items():
                 width = min(size, len(part))
                 starts = np.arange(len(part) - width + 1)
-                # Shingles of no item weigh 1, the most, so a similar window has at least this share of known ones.
+                # Shingles of no item weigh the most, so a similar window has at least this share of known ones.
                 starts = starts[counted[starts + width] - counted[starts] >= SIMILARITY * width / (1 + SIMILARITY)]
                 if not len(starts):
                     continue
-                prints = np.packbits(sums[starts + width] - sums[starts] > 0, axis=1)
+                prints = np.packbits(sums[:, starts + width] - sums[:, starts] > 0, axis=2).reshape(-1, BLOCKS)
+                starts = np.tile(starts, len(sums))
                 met = np.logical_or.reduce([table[prints[:, b]] for b, table in enumerate(self.tables[size])])
                 window, item = np.nonzero(met)
                 apart = np.bitwise_count(prints[window] ^ self.prints[size][item]).sum(axis=1)
@@ -138,8 +146,8 @@ def _passes(benchmark: DataFrame) -> Iterator[Items]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, start_word, n_words, similarity.
 
-    A window of the item's size is a leak at a weighted Jaccard similarity of 0.8 or more on
-    five-word shingles; the window with the nearest fingerprint is returned. Words are runs of letters and
+    A window of the item's size is a leak at a Jaccard similarity of 0.8 or more on
+    five-word shingles, plain or weighted; the window with the nearest fingerprint is returned. Words are runs of letters and
     digits, A-Z lower-cased. Null and empty texts hold nothing, null items are not looked for.
     """
     columns = ["doc_id", "item_id", "start_word", "n_words", "similarity"]

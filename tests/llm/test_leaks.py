@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import orderlens.llm.leaks as L
 
 
@@ -45,6 +47,14 @@ def test_leaks_equal_all_windows(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i, *_ in rows} - {i for i, _ in got}
 
 
+def test_edited_copy_of_a_text_under_many_ids():
+    item = [f"w{i}" for i in range(50)]
+    copy = [*item[:25], "changed", *item[26:]]
+    for ids in ([1], [1, 2], list(range(10))):
+        found = list(L.Items(ids, [" ".join(item)] * len(ids)).leaks(pa.array([" ".join(["before"] + copy + ["after"])])))
+        assert [leak.item for leak in found] == ids and all(leak.similarity >= 0.8 for leak in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
