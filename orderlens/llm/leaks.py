@@ -36,6 +36,29 @@ def _signs(grams: np.ndarray) -> np.ndarray:
     return np.unpackbits(halves.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
+def _earlier(grams: np.ndarray) -> np.ndarray:
+    """For each shingle, the last place before it that has the same one, or -1."""
+    order = np.argsort(grams, kind="stable")
+    same = grams[order[1:]] == grams[order[:-1]]
+    before = np.full(len(grams), -1)
+    before[order[1:][same]] = order[:-1][same]
+    return before
+
+
+def _window_sums(sums: np.ndarray, before: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` shingles, the sum over its distinct ones. ``sums``: running sums of the values, from 0."""
+    out = sums[width:] - sums[:-width]
+    again = np.flatnonzero((before >= 0) & (np.arange(len(before)) - before < width))
+    if len(again):
+        # A repeat doesn't count in the windows that also hold the place before it.
+        values = sums[again + 1] - sums[again]
+        change = np.zeros((len(before) + width, *sums.shape[1:]))
+        change[again] += values
+        change[before[again] + width] -= values
+        out = out - np.cumsum(change, axis=0)[width - 1:len(before)]
+    return out
+
+
 @dataclass
 class Leak:
     text: int          # index in the batch
@@ -99,20 +122,19 @@ class Items:
         for zone in np.split(hits, np.flatnonzero(np.diff(hits) > longest) + 1):
             begin, end = max(0, zone[0] - longest), min(len(grams), zone[-1] + longest)
             part = grams[begin:end]
-            signs, weight = _signs(part), self.weight(part)
-            sums = np.zeros((1 + (weight < UNIT).any(), len(part) + 1, BLOCKS * 8), np.float64)
-            np.cumsum(signs, axis=0, out=sums[0, 1:])
-            if len(sums) > 1:
-                np.cumsum(signs * weight[:, None], axis=0, out=sums[1, 1:])
-            counted = np.searchsorted(zone, np.arange(begin, end + 1))
+            signs, weight, before = _signs(part), self.weight(part), _earlier(part)
+            sums = [np.zeros((len(part) + 1, BLOCKS * 8)) for _ in range(1 + (weight < UNIT).any())]
+            for own, factor in zip(sums, (1, weight[:, None])):
+                np.cumsum(signs * factor, axis=0, out=own[1:])
+            places = np.arange(len(part) + 1)
+            counted = np.searchsorted(zone, places + begin)
             for size, items in self.by_size.items():
                 width = min(size, len(part))
-                starts = np.arange(len(part) - width + 1)
-                # Shingles of no item weigh the most, so a similar window has at least this share of known ones.
-                starts = starts[counted[starts + width] - counted[starts] >= SIMILARITY * width / (1 + SIMILARITY)]
+                # Shingles of no item weigh the most, so at least this share of a similar window's are known.
+                starts = np.flatnonzero(_window_sums(counted, before, width) >= SIMILARITY * _window_sums(places, before, width) - 1e-6)
                 if not len(starts):
                     continue
-                prints = np.packbits(sums[:, starts + width] - sums[:, starts] > 0, axis=2).reshape(-1, BLOCKS)
+                prints = np.concatenate([np.packbits(_window_sums(own, before, width)[starts] > 0, axis=1) for own in sums])
                 starts = np.tile(starts, len(sums))
                 met = np.logical_or.reduce([table[prints[:, b]] for b, table in enumerate(self.tables[size])])
                 window, item = np.nonzero(met)

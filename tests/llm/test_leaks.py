@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 import orderlens.llm.leaks as L
@@ -55,6 +56,24 @@ def test_edited_copy_of_a_text_under_many_ids():
         assert [leak.item for leak in found] == ids and all(leak.similarity >= 0.8 for leak in found)
 
 
+def test_copies_of_repetitive_items():
+    for k in range(20):
+        item = [f"w{k}x{i}" for i in range(43)] + [f"again{k}"] * 25
+        shorter = ["before", "it"] + item[:-4] + ["and", "after", "it", "more"]
+        for text in (["x"] * 9 + item + ["y"] * 9, shorter):
+            found = list(L.Items([k], [" ".join(item)]).leaks(pa.array([" ".join(text)])))
+            assert [leak.item for leak in found] == [k] and found[0].similarity >= 0.8
+
+
+def test_sums_over_distinct_shingles_of_windows():
+    rng = np.random.default_rng(3)
+    for width in (1, 4, 30):
+        grams = rng.integers(0, 12, 30).astype(np.uint64)
+        sums = np.concatenate([[0], np.cumsum(grams.astype(np.int64))])
+        want = [np.unique(grams[s:s + width]).sum() for s in range(31 - width)]
+        assert L._window_sums(sums, L._earlier(grams), width).tolist() == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
