@@ -305,14 +305,20 @@ def ngram_components(spark, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id stays.
 
-    Similarity is 0.8 or more on five-word shingles. Of rows with the same
-    doc_id one stays. Rows without text or words are no duplicates of each other.
+    Similarity is 0.8 or more on five-word shingles. Rows are judged by their own texts,
+    also where they share a doc_id; one without doc_id stays only if no other of its group
+    has one. Rows without text or words are no duplicates of each other and all stay.
     """
-    rows = (ngram_join(docs).groupBy("row_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("row_id") == F.col("component_id")).alias("stays")))
-    rows = materialize(rows.where("n > 1 or not stays"), "duplicates")
-    named = docs.select(F.struct("*").alias("row"), row_ids().alias("row_id"))
-    # Only rows that share an id are shuffled; the others stay where they are.
+    # Rows with one doc_id can have different texts, so both name a row.
+    named = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_id"))
+    groups = (ngram_join(named.select(F.col("row_id").alias("doc_id"), "row.text")).where("n_shingles > 0")
+              .groupBy("row_id").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("component_id")))
+    ids = named.groupBy("row_id").agg(F.min(F.col("row.doc_id").cast("long")).alias("doc_id"))
+    groups = materialize(groups.join(ids, "row_id"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_id"))["row_id"].alias("row_id"))
+    rows = groups.join(first.select("row_id", F.lit(True).alias("stays")), "row_id", "left")
+    rows = materialize(rows.where("n > 1 or stays is null"), "duplicates")
+    # Only rows that occur several times are shuffled; the others stay where they are.
     single = named.join(_id_list(rows.select("row_id")), "row_id", "left_anti")
     repeated = named.join(_id_list(rows.where("stays").select("row_id")), "row_id", "left_semi").dropDuplicates(["row_id"])
     return single.union(repeated.select(*single.columns)).select("row.*")

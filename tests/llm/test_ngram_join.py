@@ -66,6 +66,14 @@ def test_one_of_each_group_stays(spark):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one, "one"), (1, two, "two"), (2, two + " end", "copy"), (4, three, "three"), (4, three + " end", "three"),
+            (None, three, "copy"), (None, None, "empty"), (None, None, "empty"), (7, "", "empty"), (7, None, "empty")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r["keys"] for r in kept) == ["empty"] * 4 + ["one", "three", "two"]
+
+
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40)).astype(np.uint64)) for _ in range(80)]
