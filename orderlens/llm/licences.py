@@ -33,12 +33,12 @@ MORE_NOTICES = {
 # The words of an identifier tag; a licence expression follows it.
 TAG = "spdx license identifier"
 
-_TOKEN = re.compile(r"[\s:\"']*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*)")
+_TOKEN = re.compile(r"(?:[^\S\n]|[:\"'])*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 _RANK = {"or": 1, "and": 2, "with": 3}
 
 
-def parse_expression(text: str) -> tuple[frozenset[str], float] | None:
-    """(identifiers, freedom) of the licence expression that ``text`` starts with; None if there is none.
+def parse_expression(text: str, at: int = 0) -> tuple[frozenset[str], float] | None:
+    """(identifiers, freedom) of the licence expression that starts at ``at`` and ends with its line at the latest; None if there is none.
 
     AND binds tighter than OR, WITH tightest. Freedom is 1 where a reader may
     choose between licences, else 0.9; an exception after WITH belongs to the
@@ -54,7 +54,7 @@ def parse_expression(text: str) -> tuple[frozenset[str], float] | None:
         else:
             values.append((left[0] | right[0], 1.0 if operator == "or" else min(left[1], right[1])))
 
-    at, operand_next = 0, True
+    operand_next = True
     while found := _TOKEN.match(text, at):
         token = found[1].lower().rstrip(".")
         if operand_next:
@@ -137,13 +137,17 @@ def find_licences(docs: DataFrame) -> DataFrame:
                 for t, any_hit in enumerate(hits[1:] > hits[:-1]):
                     rows, certain, a, b = [], 0.0, int(found.owners[t]), int(found.owners[t + 1])
                     if any_hit:
+                        text, read, at = None, found.texts[t], 0
                         for last, (n, label, base) in search.automaton.iter(coded[a:b].tobytes().decode("latin-1")):
                             if label:
                                 rows.append({"word": last - n + 1, "label": label, "base": base})
                                 continue
                             # The tag's expression is read from the text itself, which keeps its punctuation.
-                            after = found.data[found.ends[a + last]:found.texts[t + 1]][:2000].tobytes().decode("utf-8", "ignore")
-                            if parsed := parse_expression(after.split("\n")[0]):
+                            if text is None:
+                                text = found.data[read:found.texts[t + 1]].tobytes().decode("utf-8", "ignore")
+                            at += len(found.data[read:found.ends[a + last]].tobytes().decode("utf-8", "ignore"))
+                            read = found.ends[a + last]
+                            if parsed := parse_expression(text, at):
                                 certain = max(certain, parsed[1])
                                 rows += [{"word": last - n + 1, "label": x, "base": False} for x in sorted(parsed[0])]
                     notices.append(rows)

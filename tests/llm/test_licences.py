@@ -43,3 +43,10 @@ def test_expressions():
     assert parse_expression("MIT AND") == ({"mit"}, 0.9) and parse_expression("((MIT") == ({"mit"}, 0.9)
     assert parse_expression("MIT and then more text")[0] == {"mit", "then"}
     assert parse_expression("") is None and parse_expression("OR MIT") is None and parse_expression(") x") is None
+
+
+def test_long_expressions_are_read_to_the_end_of_their_line(spark):
+    names = [f"licence-{i}" for i in range(500)]
+    text = "é SPDX-License-Identifier: " + " AND ".join(names) + "\nAND other\nü SPDX-License-Identifier: last\n"
+    row = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [n["label"] for n in row.notices] == sorted(names) + ["last"]
