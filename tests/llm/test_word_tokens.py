@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
@@ -37,7 +38,7 @@ def test_ids_and_text_equal_the_library(spark):
 @given(st.text(max_size=60))
 def test_any_text(text):
     tokenizer = shared_tokenizer(tokenizer_file("word_bpe_49k.json"))
-    assert tokenizer.encode(text) == _shared.encode(text, add_special_tokens=False).ids
+    assert tokenizer.encode([text])[0].tolist() == _shared.encode(text, add_special_tokens=False).ids
 
 
 _shared = _library()
@@ -45,11 +46,11 @@ _shared = _library()
 
 def test_short_and_long_words_merge_alike():
     tokenizer = shared_tokenizer(tokenizer_file("word_bpe_49k.json"))
-    for word in ("internationalisation", "aaaaaaaaaaaaa", "thththinin", "a"):
-        word = (word * SHORT_WORD)[:SHORT_WORD - 1]
-        borders = [*range(len(word)), len(word) + 4]
-        ended = word + "</w>"
-        assert tokenizer._merge_short(ended, list(borders)) == tokenizer._merge_long(ended, list(borders))
+    words = np.random.default_rng(1).integers(ord("a"), ord("f"), (200, SHORT_WORD))
+    parts = tokenizer.symbols[0][words]
+    parts[:, -1] = tokenizer.symbols[1][words[:, -1]]
+    for which, ids in tokenizer.merge_short(parts.copy()):
+        assert [tokenizer.merge_long(parts[i]) for i in which] == ids.tolist()
 
 
 def test_digest_of_a_folder(spark, data_root):
