@@ -132,6 +132,13 @@ def sorted_join(values: Column, sep: str) -> Column:
 
 
 def is_json(body: Column) -> Column:
-    """Whether ``body`` is one whole JSON value: of any size, with nothing after it, repeated keys allowed."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.coalesce(values.isNotNull() & (F.size(values) == 1), F.lit(False))
+    """Whether ``body`` is one whole JSON value: of any size, with nothing around it, repeated keys allowed.
+
+    The body is read as the first of two array elements, the second being its own hash.
+    Text after the value would add elements or end the array early, so the hash would not
+    be the second and last one.
+    """
+    mark = F.sha2(body, 256)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(values) == 2) & (F.get(values, 1) == mark), F.lit(False))

@@ -195,52 +195,37 @@ def _nonneg(c: str) -> Column:
 
 
 def order_rule_checks() -> list[tuple[str, Column]]:
-    """The fifteen order rules as (message, broken) pairs, in reporting order."""
+    """The order rules as (code, broken) pairs, in reporting order; a code is ``field:rule``."""
     pay = F.lower(F.trim(F.col("payment_status")))
     cod = F.coalesce(F.col("cod_amount"), F.lit(0.0))
-    adv = F.coalesce(F.col("advance_amount"), F.lit(0.0))
-    amt = F.col("amount")
 
-    def bad_pattern(c: str, pattern: str) -> Column:
-        v = F.trim(F.col(c))
-        return F.col(c).isNotNull() & (v != "") & ~v.rlike(pattern)
+    def above_amount(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0.0)) > F.col("amount")
+
+    def not_digits(c: str, n: int) -> Column:
+        return ~C.blank(c) & ~F.trim(F.col(c)).rlike(f"^[0-9]{{{n}}}$")
 
     return [
-        ("COD amount must be 0 when payment is paid-full", (pay == "paid-full") & (cod != 0)),
-        ("COD amount must be above 0 when payment is paid-advance", (pay == "paid-advance") & (cod <= 0)),
-        ("Total amount is negative", _nonneg("amount")),
-        ("Advance amount is negative", _nonneg("advance_amount")),
-        ("COD amount is negative", _nonneg("cod_amount")),
-        ("Advance amount is above the total amount", amt.isNotNull() & (adv > amt)),
-        ("COD amount is above the total amount", amt.isNotNull() & (cod > amt)),
-        ("Mobile number must have exactly 10 digits", bad_pattern("mobile", "^[0-9]{10}$")),
-        ("Alternate mobile number must have exactly 10 digits", bad_pattern("alternate_mobile", "^[0-9]{10}$")),
-        ("Pincode must have exactly 6 digits", bad_pattern("pincode", "^[0-9]{6}$")),
-        ("Order weight is negative", _nonneg("total_weight")),
-        ("Length is negative", _nonneg("length_cm")),
-        ("Width is negative", _nonneg("width_cm")),
-        ("Height is negative", _nonneg("height_cm")),
-        ("An issues note is required for a cancelled, on-hold, other-issues or returned order",
-         F.trim(F.col("order_status")).isin(*ORDER_STATUSES_NEEDING_ISSUES) & C.blank("issues")),
+        ("cod_amount:zero_if_paid_full", (pay == "paid-full") & (cod != 0)),
+        ("cod_amount:positive_if_paid_advance", (pay == "paid-advance") & (cod <= 0)),
+        *[(f"{c}:negative", _nonneg(c)) for c in ("amount", "advance_amount", "cod_amount")],
+        *[(f"{c}:above_amount", above_amount(c)) for c in ("advance_amount", "cod_amount")],
+        *[(f"{c}:{n}_digits", not_digits(c, n)) for c, n in (("mobile", 10), ("alternate_mobile", 10), ("pincode", 6))],
+        *[(f"{c}:negative", _nonneg(c)) for c in ("total_weight", "length_cm", "width_cm", "height_cm")],
+        ("issues:missing", F.trim(F.col("order_status")).isin(*ORDER_STATUSES_NEEDING_ISSUES) & C.blank("issues")),
     ]
 
 
-# Item fields that may not be negative, with their names in messages.
-ITEM_RULES = (("quantity", "quantity"), ("weight", "weight"), ("amount", "amount"),
-              ("unit_price", "unit price"), ("tax_rate", "tax rate"),
-              ("customer_width_in_inches", "customer width in inches"),
-              ("customer_length_in_inches", "customer length in inches"),
-              ("customer_width_in_mm", "customer width in mm"),
-              ("customer_length_in_mm", "customer length in mm"))
+# Item fields that may not be negative.
+ITEM_RULES = ("quantity", "weight", "amount", "unit_price", "tax_rate", "customer_width_in_inches",
+              "customer_length_in_inches", "customer_width_in_mm", "customer_length_in_mm")
 
 
 def item_rule_errors(items_col: Column) -> Column:
-    """Messages for negative item values, items numbered from 1 in array order."""
+    """Codes ``item<n>.field:negative`` of negative item values, items numbered from 1 in array order."""
     def per_item(x, i):
-        msgs = [F.when(x[f].isNotNull() & (x[f] < 0),
-                       F.concat(F.lit("Item "), (i + 1).cast("string"), F.lit(f" {name} is negative")))
-                for f, name in ITEM_RULES]
-        return F.array_compact(F.array(*msgs))
+        return F.array_compact(F.array(*[F.when(x[f] < 0, F.concat(F.lit("item"), (i + 1).cast("string"), F.lit(f".{f}:negative")))
+                                         for f in ITEM_RULES]))
     return F.flatten(F.transform(items_col, per_item))
 
 

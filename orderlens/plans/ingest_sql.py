@@ -208,46 +208,46 @@ SELECT o.order_id, CASE WHEN f.order_id IS NULL THEN o.main_product_name ELSE f.
 FROM mp_orders o LEFT JOIN f USING (order_id)
 """
 
-# The rule report's messages, in rule order (the wording is this library's own).
+# The rule report's codes, in rule order.
 DIRECT_ORDER_RULE_REPORT = """
 WITH items AS (
   SELECT order_id, list(i ORDER BY item_id) AS its FROM (
     SELECT order_id, item_id, list_filter([
       CASE WHEN quantity < 0 THEN 'quantity' END, CASE WHEN weight < 0 THEN 'weight' END,
-      CASE WHEN amount < 0 THEN 'amount' END, CASE WHEN unit_price < 0 THEN 'unit price' END,
-      CASE WHEN tax_rate < 0 THEN 'tax rate' END,
-      CASE WHEN customer_width_in_inches < 0 THEN 'customer width in inches' END,
-      CASE WHEN customer_length_in_inches < 0 THEN 'customer length in inches' END,
-      CASE WHEN customer_width_in_mm < 0 THEN 'customer width in mm' END,
-      CASE WHEN customer_length_in_mm < 0 THEN 'customer length in mm' END], lambda x: x IS NOT NULL) AS i
+      CASE WHEN amount < 0 THEN 'amount' END, CASE WHEN unit_price < 0 THEN 'unit_price' END,
+      CASE WHEN tax_rate < 0 THEN 'tax_rate' END,
+      CASE WHEN customer_width_in_inches < 0 THEN 'customer_width_in_inches' END,
+      CASE WHEN customer_length_in_inches < 0 THEN 'customer_length_in_inches' END,
+      CASE WHEN customer_width_in_mm < 0 THEN 'customer_width_in_mm' END,
+      CASE WHEN customer_length_in_mm < 0 THEN 'customer_length_in_mm' END], lambda x: x IS NOT NULL) AS i
     FROM direct_items) GROUP BY order_id),
-ie AS (SELECT order_id, flatten(list_transform(its, lambda fs, n: list_transform(fs, lambda f: 'Item ' || n || ' ' || f
-                                                                                  || ' is negative'))) AS errs
+ie AS (SELECT order_id, flatten(list_transform(its, lambda fs, n: list_transform(fs, lambda f: 'item' || n || '.' || f
+                                                                                  || ':negative'))) AS errs
        FROM items),
 oe AS (SELECT order_id, list_filter([
   CASE WHEN lower(trim(payment_status)) = 'paid-full' AND coalesce(cod_amount, 0) <> 0
-       THEN 'COD amount must be 0 when payment is paid-full' END,
+       THEN 'cod_amount:zero_if_paid_full' END,
   CASE WHEN lower(trim(payment_status)) = 'paid-advance' AND coalesce(cod_amount, 0) <= 0
-       THEN 'COD amount must be above 0 when payment is paid-advance' END,
-  CASE WHEN amount < 0 THEN 'Total amount is negative' END,
-  CASE WHEN advance_amount < 0 THEN 'Advance amount is negative' END,
-  CASE WHEN cod_amount < 0 THEN 'COD amount is negative' END,
+       THEN 'cod_amount:positive_if_paid_advance' END,
+  CASE WHEN amount < 0 THEN 'amount:negative' END,
+  CASE WHEN advance_amount < 0 THEN 'advance_amount:negative' END,
+  CASE WHEN cod_amount < 0 THEN 'cod_amount:negative' END,
   CASE WHEN amount IS NOT NULL AND coalesce(advance_amount, 0) > amount
-       THEN 'Advance amount is above the total amount' END,
-  CASE WHEN amount IS NOT NULL AND coalesce(cod_amount, 0) > amount THEN 'COD amount is above the total amount' END,
+       THEN 'advance_amount:above_amount' END,
+  CASE WHEN amount IS NOT NULL AND coalesce(cod_amount, 0) > amount THEN 'cod_amount:above_amount' END,
   CASE WHEN trim(mobile) <> '' AND NOT regexp_full_match(trim(mobile), '[0-9]{10}')
-       THEN 'Mobile number must have exactly 10 digits' END,
+       THEN 'mobile:10_digits' END,
   CASE WHEN trim(alternate_mobile) <> '' AND NOT regexp_full_match(trim(alternate_mobile), '[0-9]{10}')
-       THEN 'Alternate mobile number must have exactly 10 digits' END,
+       THEN 'alternate_mobile:10_digits' END,
   CASE WHEN trim(pincode) <> '' AND NOT regexp_full_match(trim(pincode), '[0-9]{6}')
-       THEN 'Pincode must have exactly 6 digits' END,
-  CASE WHEN total_weight < 0 THEN 'Order weight is negative' END,
-  CASE WHEN length_cm < 0 THEN 'Length is negative' END,
-  CASE WHEN width_cm < 0 THEN 'Width is negative' END,
-  CASE WHEN height_cm < 0 THEN 'Height is negative' END,
+       THEN 'pincode:6_digits' END,
+  CASE WHEN total_weight < 0 THEN 'total_weight:negative' END,
+  CASE WHEN length_cm < 0 THEN 'length_cm:negative' END,
+  CASE WHEN width_cm < 0 THEN 'width_cm:negative' END,
+  CASE WHEN height_cm < 0 THEN 'height_cm:negative' END,
   CASE WHEN trim(order_status) IN ('cancelled', 'on-hold', 'other-issues', 'returned')
         AND (issues IS NULL OR trim(issues) = '')
-       THEN 'An issues note is required for a cancelled, on-hold, other-issues or returned order' END],
+       THEN 'issues:missing' END],
   lambda x: x IS NOT NULL) AS errs FROM direct_orders)
 SELECT oe.order_id, CAST(len(oe.errs) AS INTEGER) AS order_errors,
        CAST(len(coalesce(ie.errs, [])) AS INTEGER) AS item_errors,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,15 +56,24 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Whether a query's shuffle files go as soon as it ends; otherwise they stay until the driver collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df, name: str):
     """Write ``df`` under the shared folder and read it back, cutting its lineage.
 
     Each call writes a new folder (``<shared>/materialized/<name>-<uuid>``), so
-    a path being read is never overwritten.
+    a path being read is never overwritten. The written copy stands for the
+    query's shuffle files, so those are removed at once: a job of many steps
+    needs the disk of its largest step, not of their sum.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)

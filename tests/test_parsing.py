@@ -110,25 +110,43 @@ def test_merge_keeps_hand_fields_and_sets_priority(spark):
     assert merged["C-1"].priority == "p3"
 
 
-def test_postcode_replies(spark, data_root):
-    settings = spark.read.parquet(f"{data_root}/sf0.001/state_followups.parquet")
-    bodies = [
-        {"delivery_codes": [{"postal_code": {"pin": 110001, "city": "Town", "district": "D", "state": "Delhi",
-                                             "state_code": "DL", "country": "India", "pre_paid": "Y", "cash": "N"}}]},
-        {"delivery_codes": []},
-        {"delivery_codes": [{"postal_code": {"pin": "600001", "city": "Town", "state_code": "TN"}}]},
-        {"data": [{"remark": "x"}, {"pin": "", "city": "C", "st": "TN", "cod": 1, "postal_code": {"city": "Inner"}}]},
-    ]
-    rows = [(i + 1, AS_OF, "pincode", None, "999999", 200, json.dumps(b)) for i, b in enumerate(bodies)]
-    rows.append((9, AS_OF, "pincode", None, "1", 502, "<html>Bad Gateway</html>"))
+def postcode_answers(spark, bodies, status=200):
+    """Answers to made-up postcode replies, in order; every lookup asked for 700000."""
+    states = spark.createDataFrame([("xy", "Example State", 3)], "state_code string, state_name string, followup_days int")
+    rows = [(i, AS_OF, "pincode", None, "700000", status, body if isinstance(body, str) else json.dumps(body))
+            for i, body in enumerate(bodies)]
     replies = spark.createDataFrame(rows, "reply_id bigint, received_at timestamp, kind string, order_id string, "
                                           "requested_pincode string, http_status int, body string")
-    got = {r.reply_id: r for r in K.postcode_answers(replies, settings).collect()}
-    assert (got[1].found, got[1].pincode, got[1].prepaid, got[1].cod) == (True, "110001", True, False)
-    assert not got[2].found and got[2].pincode is None
-    assert got[3].state == "Tamil Nadu" and got[3].country == "India"
-    assert (got[4].pincode, got[4].city, got[4].cod, got[4].state) == ("999999", "Inner", True, "Tamil Nadu")
-    assert not got[9].found
+    return [r for _, r in sorted((r.reply_id, r) for r in K.postcode_answers(replies, states).collect())]
+
+
+def test_postcode_aliases_are_tried_in_order(spark):
+    entry = {"postcode": "4", "postal_code": "3", "pincode": " ", "location": "last", "taluk": " third ", "district_name": "D",
+             "st": "XY", "country_name": "Elsewhere"}
+    both = {"data": [{"city": "from data"}], "pin_codes": [entry], "postal_codes": []}
+    got = postcode_answers(spark, [both, {"pin_codes": [dict(entry, pin=5.0, city="first")]}, {"data": [{"state_name": "S"}]}])
+    assert [(r.pincode, r.city, r.state) for r in got] == [("3", "third", "Example State"), ("5", "first", "Example State"),
+                                                          ("700000", None, "S")]
+    assert [(r.district, r.country) for r in got] == [("D", "Elsewhere"), ("D", "Elsewhere"), (None, "India")]
+
+
+def test_postcode_nested_object_overrides_outer_keys(spark):
+    nested = {"city": "outer", "district": "kept", "postal_code": {"city": "inner", "pin": 12}}
+    got = postcode_answers(spark, [{"postal_codes": [{"note": "no place"}, nested]}])[0]
+    assert (got.pincode, got.city, got.district) == ("12", "inner", "kept")
+
+
+def test_postcode_flags(spark):
+    values = [True, False, 2, 0, -0.5, "Yes", "n", "TRUE", "maybe", "", None]
+    got = postcode_answers(spark, [{"data": [{"city": "C", "cash": v, "prepaid": v}]} for v in values])
+    expected = [True, False, True, False, True, True, False, True, False, False, False]
+    assert [r.cod for r in got] == expected and [r.prepaid for r in got] == expected
+
+
+def test_postcode_replies_without_an_answer(spark):
+    unusable = [{}, {"data": []}, {"data": [{"cod": True}]}, "not json", '{"data": [{"city": "C"}]} more']
+    assert not any(r.found or r.pincode for r in postcode_answers(spark, unusable))
+    assert not postcode_answers(spark, [{"data": [{"city": "C"}]}], status=404)[0].found
 
 
 def test_outbox_phone_rule(spark):
@@ -176,6 +194,7 @@ def test_catalog_csv_headers_and_last_duplicate(spark, tmp_path):
 
 def test_json_bodies_are_judged_whole(spark):
     bodies = {'{"a": 1}': True, '{"a": 1, "a": 2}': True, '{"a": 1} rest': False, '{"a": 1': False, '{"a": 1}, {"b": 2}': False, "": False,
-              "<html>": False, '{"a": [1, {"b": null}]}': True}
+              "<html>": False, '{"a": [1, {"b": null}]}': True,
+              '{"a": 1}] rest': False, "{'a': 1}": False, '{"a": NaN}': False, "],[": False, ' [1, "x"] ': True}
     df = spark.createDataFrame([(b,) for b in bodies] + [(None,)], "body string")
     assert {r[0]: r[1] for r in df.select("body", is_json(df["body"])).collect()} == {**bodies, None: False}
