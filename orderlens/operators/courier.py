@@ -117,7 +117,8 @@ def booking_results(replies: DataFrame) -> DataFrame:
     remarks = F.nullif(F.array_join(F.filter(F.coalesce(F.col("_pkg.remarks"), F.array().cast("array<string>")),
                                              lambda x: x.isNotNull() & (F.trim(x) != "")), "; "), F.lit(""))
     return r.select(
-        "reply_id", "received_at", "body", "http_status", F.trim("order_id").alias("order_id"), failed.alias("failed"),
+        "reply_id", "received_at", "body", "http_status", F.trim("order_id").alias("order_id"),
+        F.col("order_id").alias("given_order_id"), failed.alias("failed"),
         C.nonblank_trim(F.col("_pkg.waybill")).alias("awb"),
         F.coalesce(C.nonblank_trim(F.col("_pkg.refnum")), F.col("order_id")).alias("courier_order_id"),
         F.coalesce(C.nonblank_trim(F.col("_pkg.status")), remarks, F.lit("submitted")).alias("courier_status"),
@@ -173,3 +174,23 @@ def dispatch_outcomes(results: DataFrame, live_orders: DataFrame, readiness: Dat
                .when(F.col("failed"), F.lit("carrier_error"))
                .otherwise(F.lit("success")))
     return j.select("order_id", outcome.alias("outcome"))
+
+
+def reconcile_bookings(orders: DataFrame, results: DataFrame) -> DataFrame:
+    """The carrier's bookings beside the waybills on direct orders, with the first finding that applies.
+
+    One row per order id, as given, that was booked or is a live order with a waybill.
+    ``results`` come from ``booking_results``; only bookings that gave a waybill count.
+    """
+    booked = (results.where("not failed and awb is not null").where(~C.blank("given_order_id"))
+              .groupBy(F.col("given_order_id").alias("order_id"))
+              .agg(F.max_by("awb", F.struct("received_at", "reply_id")).alias("booked_awb"),
+                   F.count_distinct("awb").alias("waybills")))
+    known = orders.select("order_id", C.nonblank_trim("awb").alias("recorded_awb"), F.col("deleted_at").isNotNull().alias("_deleted"))
+    both = known.join(booked, "order_id", "full_outer").where("booked_awb is not null or (not _deleted and recorded_awb is not null)")
+    finding = (F.when(F.col("_deleted").isNull(), "unknown_order").when(F.col("_deleted"), "deleted_order")
+               .when(F.col("booked_awb").isNull(), "no_booking").when(F.col("waybills") > 1, "double_booking")
+               .when(F.col("recorded_awb").isNull(), "not_recorded")
+               .when(F.col("recorded_awb") != F.col("booked_awb"), "differs").otherwise("matched"))
+    return both.select("order_id", "recorded_awb", "booked_awb", F.coalesce("waybills", F.lit(0).cast("long")).alias("waybills"),
+                       finding.alias("finding"))

@@ -15,7 +15,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.functions import columns as C
+from orderlens.operators.components import connected_components
 from orderlens.operators.ranking import ordered_rank
+from orderlens.session import materialize
 
 BUCKET_SECONDS = 86400
 # Orders without a time share a bucket older than any day.
@@ -97,3 +99,42 @@ def repeat_by_phone(orders: DataFrame, lines: DataFrame, **kw) -> DataFrame:
 
 def repeat_by_address(orders: DataFrame, lines: DataFrame, **kw) -> DataFrame:
     return repeat_groups(orders, lines, address_key(), address_display(), **kw)
+
+
+def contact_keys(phone: str, address: tuple[str, ...], login: str | None = None) -> Column:
+    """The keys an order shares with others of its customer: phone, login and complete address, each if given."""
+    digits = C.digits(phone)
+    place = [F.lower(C.nonblank_trim(c)) for c in address]
+    keys = [F.when(F.length(digits) >= 10, F.struct(F.lit("phone"), F.array(F.right(digits, F.lit(10))))),
+            F.when(F.size(F.array_compact(F.array(*place))) == len(place), F.struct(F.lit("address"), F.array(*place)))]
+    if login:
+        keys.append(F.when(~C.blank(login), F.struct(F.lit("login"), F.array(F.lower(C.nonblank_trim(login))))))
+    # As JSON, equal texts are equal keys, whatever characters they hold.
+    return F.array_compact(F.array(*[F.to_json(key) for key in keys]))
+
+
+def customer_identities(orders: DataFrame, direct_orders: DataFrame) -> DataFrame:
+    """The customer behind each order: (channel, order_id, customer_id, customer_orders).
+
+    Orders of both channels belong together if they share a phone (its last ten digits), a
+    login or a complete address, also over other orders in between. ``direct_orders``
+    are live ones. customer_id is the smallest ``channel:order_id`` of the customer.
+
+    All orders with one key are linked to the first of them, not to each other, so a
+    reseller's phone that stands on very many orders gives one link for each.
+    """
+    market = orders.select(F.lit("marketplace").alias("channel"), "order_id",
+                           contact_keys("phone", ADDRESS_FIELDS, "user_login").alias("keys"))
+    direct = direct_orders.select(F.lit("direct").alias("channel"), "order_id",
+                                  contact_keys("mobile", ("address", "city", "state", "pincode")).alias("keys"))
+    # Written once, so every step sees the same numbers.
+    rows = materialize(market.unionByName(direct).withColumn("node", F.monotonically_increasing_id()), "contacts")
+    held = rows.select("node", F.explode("keys").alias("key"))
+    shared = held.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("_last")).where("a < _last")
+    links = held.join(shared.select("key", "a"), "key").select("a", F.col("node").alias("b"))
+    found = materialize(rows.select("channel", "order_id", "node")
+                        .join(connected_components(links), "node", "left")
+                        .select("channel", "order_id", F.coalesce("component", "node").alias("customer")), "customers")
+    customers = found.groupBy("customer").agg(F.min(F.concat_ws(":", "channel", "order_id")).alias("customer_id"),
+                                              F.count(F.lit(1)).alias("customer_orders"))
+    return found.join(customers, "customer").select("channel", "order_id", "customer_id", "customer_orders")

@@ -9,6 +9,7 @@ from orderlens.functions.periods import DayRange, utc
 from orderlens.operators import direct as D
 from orderlens.operators.courier import (apply_bookings, booking_results, dispatch_outcomes,
                                          postcode_answers)
+from orderlens.operators.courier import reconcile_bookings as _reconcile
 from orderlens.operators.direct_changes import apply_direct_changes as apply_changes
 from orderlens.plans.settings import DEFAULT, ReportSettings
 from orderlens.sources.requests import unique_requests
@@ -170,3 +171,9 @@ def direct_order_export_rows(spark, folder) -> DataFrame:
     t = Tables(spark, folder)
     rows = D.export_frame(D.with_items(D.live(t.direct_orders), t.direct_items))
     return rows.drop("_created")
+
+
+def reconcile_bookings(spark, folder) -> DataFrame:
+    """The carrier's bookings beside the waybills on direct orders: lost, double, differing and orphaned shipments."""
+    t = Tables(spark, folder)
+    return _reconcile(t.direct_orders, booking_results(t.courier_replies))

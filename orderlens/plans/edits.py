@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from orderlens.operators import edits as E
+from orderlens.operators.line_log import replay
 from orderlens.operators.reviews import REVIEW_STATUSES, upsert_intents
+from orderlens.plans.ingest import catalog, feed_batch
 from orderlens.sources.requests import (LINE_PATCH_FIELDS, ORDER_PATCH_FIELDS, REVIEW_STATUS_FIELDS, parse_body,
                                         unique_requests)
 from orderlens.sources.tables import Tables
@@ -79,3 +81,16 @@ def apply_review_updates(spark: SparkSession, folder: str, out_dir: str | None =
     table, written = upsert_intents(t.review_intents, review_changes(t))
     _write(out_dir, review_intents=table, written=written)
     return table
+
+
+def replay_line_log(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The line table after all feed pages and line edits, applied in the order they happened."""
+    t = Tables(spark, folder)
+    _, pages, rejected = feed_batch(t.feed_envelopes)
+    patches = parse_body(unique_requests(t.edit_requests, "line_patch"), LINE_PATCH_FIELDS)
+    lines, judged = replay(t.mp_lines, pages, patches, catalog(t))
+    _write(out_dir, mp_lines=lines.drop("edits"), rejected_pages=rejected,
+           rejected_patches=judged.where("reason is not null").select("request_id", "line_id", "order_id", "reason"))
+    return lines.select("line_id", "order_id", "sku", "default_width_in_inches", "default_length_in_mm", "is_round",
+                        "customer_width_in_inches", "corner_radius_and_notes", "return_initiated", "return_initiated_updated_at",
+                        "safety_claimed", "edits")

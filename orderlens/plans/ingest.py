@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from orderlens.functions import columns as C
 from orderlens.operators import ingest as I
 from orderlens.operators import texts as X
+from orderlens.operators.history import order_history
 from orderlens.operators.lists import list_order
 from orderlens.plans.settings import DEFAULT
 from orderlens.sources.catalog import parse_catalog, require_rows
@@ -64,7 +65,7 @@ def import_tables(t: Tables, envelopes: DataFrame, stored_orders: DataFrame, sto
     fed_orders, fed_lines, rejected = feed_batch(envelopes)
     # An order without a key is rejected together with its lines.
     good_lines = fed_lines.where(F.col("order_id").isNotNull())
-    orders = I.merge_orders(stored_orders, fed_orders, t.priority_rules, as_of)
+    orders = I.complete_sizes(I.merge_orders(stored_orders, fed_orders, t.priority_rules, as_of), fed_orders, catalog(t))
     lines = I.merge_lines(stored_lines, good_lines, catalog(t), as_of)
     return {"mp_orders": orders, "mp_lines": lines, "rejected": rejected,
             "report": _report(fed_orders, good_lines, rejected), "fed_orders": fed_orders}
@@ -236,3 +237,18 @@ def new_contacts(spark: SparkSession, folder: str, cutoff: datetime | None = Non
     known = (before.select(C.digits("phone").alias("phone")).where(F.col("phone") != "").distinct())
     after = t.mp_orders.where(C.order_time() >= F.lit(cutoff))
     return contact_rows(t, after, known).drop("_t", "_digits")
+
+
+def import_order_sizes(spark: SparkSession, folder: str, out_dir: str | None = None, as_of: datetime | None = None) -> DataFrame:
+    """Main product and default sizes of every order after a feed import, missing sizes completed from the catalogue."""
+    t = Tables(spark, folder)
+    orders = import_tables(t, t.feed_envelopes, t.mp_orders, t.mp_lines, as_of or DEFAULT.as_of)["mp_orders"].drop("inserted")
+    _write(out_dir, mp_orders=orders)
+    return orders.select("order_id", "main_sku", "main_product_name", "main_price_brutto", *I.DEFAULT_SIZES, "is_round")
+
+
+def order_version_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Which status, confirmation, payment and phone the feed showed of each order, and from when until when."""
+    history = order_history(feed_batch(Tables(spark, folder).feed_envelopes)[0])
+    _write(out_dir, order_history=history)
+    return history

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from orderlens.functions.periods import utc
 from orderlens.operators import customers as CU
 from orderlens.operators import lists as L
+from orderlens.operators.cutting import cut_list as _cut_list
+from orderlens.operators.cutting import material_needs
 from orderlens.operators.reviews import QueueFilters, filter_review_queue
 from orderlens.operators.reviews import review_queue as _review_queue
 from orderlens.operators.rollup import Scope, scoped_orders
@@ -151,3 +153,20 @@ def repeat_customers_in_range(spark, folder, start=None, end=None) -> DataFrame:
     start = start or utc(2026, 1, 1)
     end = end or utc(2026, 7, 1)
     return CU.repeat_by_phone(t.mp_orders, t.mp_lines, start=start, end=end)
+
+
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer behind each order of both channels, found by shared phones, logins and addresses."""
+    t = Tables(spark, folder)
+    return CU.customer_identities(t.mp_orders, t.live_direct_orders())
+
+
+def cut_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every cover still to be cut, most urgent first per thickness; with ``out_dir`` also the material
+    needed and the lines without a size."""
+    t = Tables(spark, folder)
+    cuts = _cut_list(t.mp_orders, t.mp_lines)
+    if out_dir:
+        material_needs(cuts).write.parquet(f"{out_dir}/material")
+        cuts.where("width_mm is null").select("line_id", "order_id", "notes").write.parquet(f"{out_dir}/without_size")
+    return cuts

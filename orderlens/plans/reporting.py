@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions import columns as C
 from orderlens.operators import reports as R
+from orderlens.operators.cohorts import return_cohorts as _return_cohorts
 from orderlens.operators.rollup import ROLLUP_COLUMNS, Scope, order_rollup, scoped_orders, scoped_real_lines
 from orderlens.plans.settings import DEFAULT, ReportSettings
 from orderlens.sources.tables import Tables
@@ -232,3 +233,10 @@ def scoped_returns_summary(spark, folder, settings: ReportSettings = DEFAULT) ->
     t = Tables(spark, folder)
     scope = Scope(rng=settings.year, state="Maharashtra", thickness="2mm")
     return R.returns_summary(order_rollup(t.mp_orders, t.mp_lines, scope), settings.year)
+
+
+def return_cohorts(spark: SparkSession, folder: str, settings: ReportSettings = DEFAULT) -> DataFrame:
+    """Orders, returned orders and return rate per month of orders and month after it, up to the end of the reporting year."""
+    t = Tables(spark, folder)
+    last = settings.year.last
+    return _return_cohorts(t.mp_orders, t.mp_lines, last.year, last.month, settings.offset_minutes)
