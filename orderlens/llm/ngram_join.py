@@ -36,6 +36,9 @@ TREE_SETS = 256
 # Sizes within one class differ by this factor at most; wider classes need more ranges, narrower ones more double keys.
 CLASS_WIDTH = 1.4
 
+# Ranges beyond those in which similar sets can differ.
+SPARE = 5
+
 # Up to so many 8-byte ids are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -53,9 +56,10 @@ class Blocks:
 
     Sizes fall into classes. A set has keys for its own class, and for the next one
     if a set there can be similar to it. In a class two similar sets differ in at
-    most ``differ`` elements. With two more ranges than that, at least two ranges are
-    equal, and one of them has content unless a set has two empty ranges; such a set's
-    empty ranges are keys too.
+    most ``differ`` elements. With ``SPARE`` and a share of ``differ`` more ranges than that,
+    at least so many are equal, and two of them have content unless both sets have as many
+    empty ranges; only such sets' empty ranges are keys too, because many sets share those.
+    So similar sets share at least two keys.
     """
 
     def __init__(self, num: int, den: int):
@@ -77,12 +81,13 @@ class Blocks:
         for level in levels:
             largest = self.firsts[level + 1] - 1
             differ = 2 * largest * (self.den - self.num) // (self.den + self.num)
-            ranges = differ + 2 if differ else 1
+            spare = SPARE + differ // 16
+            ranges = differ + spare if differ else 1
             step = ((1 << 64) - 1) // ranges + 1 if ranges > 1 else 0
             cuts = np.arange(1, ranges, dtype=np.uint64) * np.uint64(step)
             edges = np.concatenate([[0], np.searchsorted(ordered, cuts), [len(ordered)]])
             filled = edges[1:] > edges[:-1]
-            if ranges - np.count_nonzero(filled) > 1:
+            if ranges - np.count_nonzero(filled) > spare - 2:
                 filled[:] = True
             part = np.flatnonzero(filled)
             content = sums[edges[part + 1]] - sums[edges[part]]
@@ -105,8 +110,8 @@ def _set_id(ordered: np.ndarray) -> int:
 
 
 def parities(one: np.ndarray) -> np.ndarray:
-    """For each of at least 2 * len(one) bins, whether it holds an odd number of elements; 64 bins a word."""
-    bins = 64 << max(0, (2 * len(one) - 1).bit_length() - 6)
+    """For each of at least len(one) bins, whether it holds an odd number of elements; 64 bins a word."""
+    bins = 64 << max(0, (len(one) - 1).bit_length() - 6)
     odd = np.bincount((one % np.uint64(bins)).view(np.int64), minlength=bins).astype(np.uint8) & 1
     return np.packbits(odd, bitorder="little").view(np.uint64)
 
@@ -234,6 +239,20 @@ def _open_rows(members: DataFrame) -> DataFrame:
     return asks.union(stored)
 
 
+def _often_met(members: DataFrame) -> DataFrame:
+    """The rows (key, set_id, component) of sets that can still have a partner in another component.
+
+    Similar sets share at least two keys. Texts with a common passage mostly share one, so
+    they go here, and blocks left with one component go with them.
+    """
+    for _ in range(2):
+        often = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        members = members.join(often.select("set_id"), "set_id", "left_semi")
+        mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members = materialize(members.join(mixed.select("key"), "key", "left_semi"), "open")
+    return members
+
+
 def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) -> DataFrame:
     """Per document: row_id, n_shingles (size of its set) and component_id.
 
@@ -248,19 +267,24 @@ def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) ->
     marks = materialize(signatures(docs, size, num, den), "sets")
     filled = marks.where("n_shingles > 0")
     keyed = filled.select(F.explode("keys").alias("key"), "set_id")
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
+    # Few keys are shared. Written alone, they let the first shuffle's files go before all keys are shuffled again.
+    shared = materialize(keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
+                         .where("leader < last"), "keys")
     members = materialize(keyed.join(shared.select("key", "leader"), "key").distinct(), "blocks")
 
     involved = members.select("set_id").distinct()
-    candidates = materialize(filled.select("set_id", "n_shingles", "bins").join(involved, "set_id", "left_semi")
+    candidates = materialize(filled.select("set_id", "n_shingles", "bins", "row_id").join(involved, "set_id", "left_semi")
                              .dropDuplicates(["set_id"]), "candidates")
-    first = filled.groupBy("set_id").agg(F.min("row_id").alias("row_id")).join(involved, "set_id", "left_semi")
-    grams = materialize(_grams_of(docs, first.select("row_id"), size), "grams")
+
+    def search(rows: DataFrame) -> DataFrame:
+        # Few sets get here, so only their elements are read.
+        wanted = candidates.join(rows.select("set_id").distinct(), "set_id", "left_semi").select("row_id")
+        return tree_links(rows, _grams_of(docs, wanted, size), num, den)
 
     pairs = members.where("leader <> set_id").select("leader", F.col("set_id").alias("member"))
     nearest = pairs.groupBy("member").agg(F.min("leader").alias("leader")).select("leader", "member")
-    search = lambda rows: tree_links(with_partner(rows, candidates, num, den), grams, num, den)
-    links = materialize(search(_leader_rows(nearest)), "links")
+    close = lambda rows: materialize(with_partner(rows, candidates.drop("row_id"), num, den), "close")
+    links = materialize(search(close(_leader_rows(nearest))), "links")
     found = materialize(components(links), "components")
 
     def labelled(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -268,20 +292,20 @@ def ngram_join(docs: DataFrame, size: int = 5, num: int = 80, den: int = 100) ->
         return df.join(groups, column, "left").withColumn(name, F.coalesce(name, column))
 
     open_pairs = labelled(labelled(pairs.distinct(), "member", "_m"), "leader", "_l").where("_m <> _l")
-    more = search(_leader_rows(open_pairs.select("leader", "member")))
+    more = search(close(_leader_rows(open_pairs.select("leader", "member"))))
     links = materialize(links.union(more), "links")
     found = materialize(components(links), "components")
 
     grouped = labelled(members.select("key", "set_id"), "set_id", "component")
     still_open = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                              F.count(F.lit(1)).alias("sets")).where("low < high and sets > 2"))
-    left = materialize(with_partner(_open_rows(grouped.join(still_open.select("key"), "key")), candidates, num, den), "open")
+    left = close(_open_rows(_often_met(grouped.join(still_open.select("key"), "key"))))
     # The same few sets are left in many blocks, so blocks that share sets are searched as one.
     lowest = left.groupBy("block").agg(F.min("set_id").alias("b"))
     joined = components(left.join(lowest, "block").select(F.col("set_id").alias("a"), "b"))
     regrouped = (left.select("set_id", "component").distinct()
                  .join(joined.select(F.col("node").alias("set_id"), F.col("component").alias("key")), "set_id"))
-    more = tree_links(_open_rows(regrouped), grams, num, den)
+    more = search(_open_rows(regrouped))
     found = components(links.union(more))
 
     # A component is named after its smallest row, which also holds for texts with equal sets.
