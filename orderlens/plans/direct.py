@@ -177,3 +177,20 @@ def reconcile_bookings(spark, folder) -> DataFrame:
     """The carrier's bookings beside the waybills on direct orders: lost, double, differing and orphaned shipments."""
     t = Tables(spark, folder)
     return _reconcile(t.direct_orders, booking_results(t.courier_replies))
+
+
+def direct_request_run(spark, folder, out_dir: str | None = None, pickup_location: str = "Main warehouse") -> DataFrame:
+    """Live direct orders after the whole log of create, update and delete requests, and whether each can ship.
+
+    With ``out_dir`` also the new tables, the rejected requests and what blocks each order that is not ready.
+    """
+    t = Tables(spark, folder)
+    orders, items, rejected = apply_changes(t.direct_orders, t.direct_items, t.edit_requests, pickup_location, with_deletes=True)
+    checked = D.readiness(D.with_items(D.live(orders), items))
+    if out_dir:
+        orders.drop("created").write.parquet(f"{out_dir}/direct_orders")
+        items.write.parquet(f"{out_dir}/direct_items")
+        rejected.write.parquet(f"{out_dir}/rejected")
+        checked.where(~F.col("ready")).select("order_id", "blockers").write.parquet(f"{out_dir}/blocked")
+    return checked.select("order_id", "created", "order_status", "courier_type", "shipment_type", "service_type", "pickup_location",
+                          "invoice_date", "ready")
