@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -27,12 +28,13 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 
 
-def stretches(data: np.ndarray, texts: np.ndarray) -> Words:
+def stretches(data: np.ndarray, texts: np.ndarray, special: re.Pattern | None = None) -> Words:
     """Cut texts before blanks that follow a visible character, and after ASCII letters.
 
     A byte-level tokenizer always splits there, so the ids of a text are those of
     its stretches in a row. Where the character before a blank is not surely visible
-    (several code points of three bytes are blanks), there is no cut.
+    (several code points of three bytes are blanks), there is no cut. A match of ``special``
+    is a stretch of its own.
     """
     if not len(data):
         none = np.empty(0, np.int64)
@@ -43,16 +45,22 @@ def stretches(data: np.ndarray, texts: np.ndarray) -> Words:
     first = ((data == 0x20) | (data == 0x0A)) & visible | _LETTER[last] & ~_LETTER[data] & (data < 0x80)
     edges = texts[:-1][texts[1:] > texts[:-1]]
     first[edges] = True
+    for match in special.finditer(data.tobytes()) if special else ():
+        a, b = match.span()
+        if b <= texts[np.searchsorted(texts, a, "right")]:
+            first[a + 1:b] = False
+            first[[a, *[b] * (b < len(data))]] = True
     starts = np.flatnonzero(first)
     return Words(data, texts, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, texts))
 
 
 class Encoder:
-    """Ids of texts by a byte-level tokenizer file; the strings of its special tokens are ordinary text."""
+    """Ids of texts by a byte-level tokenizer file; the strings of its special tokens in a text are those tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        names = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, names))) if names else None
         self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self._forget()
@@ -89,7 +97,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, offsets of the texts among them) per slice of ``texts``; null texts have no ids."""
         for _, data, offsets in slices(texts):
-            found = stretches(data, offsets)
+            found = stretches(data, offsets, self.special)
             if not len(found.starts):
                 yield np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
                 continue

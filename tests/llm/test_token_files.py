@@ -15,7 +15,8 @@ from orderlens.llm.grammar import compress
 from orderlens.llm.tokens import Encoder
 
 ODD = ["", None, " ", "\n", " a  b\n\n c ", "é x  y  z　 w", "a \n b", "x" * 5000, "don't  stop 12 34\t5",
-       "日本 語 文", "<|endoftext|> a <|endoftext|>", "\x1c a\x1d b\x85 c", "### 2", "the cat sat " * 4000]
+       "日本 語 文", "<|endoftext|> a <|endoftext|>", "a <|endoftext|> b", "x<|endoftext|><|endoftext|>y", "<|endof", "text|>",
+       "\x1c a\x1d b\x85 c", "### 2", "the cat sat " * 4000]
 
 
 def test_ids_equal_the_tokenizers_own():
@@ -50,7 +51,6 @@ def test_file_round_trip(spark, tmp_path, monkeypatch):
     T.write_tokens(docs, f"{tmp_path}/a", T.tokenizer_file())
     got = T.read_tokens(spark, f"{tmp_path}/a").orderBy("start").collect()
     tokenizer = Tokenizer.from_file(T.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     want = sorted((-1 if i is None else i, tokenizer.encode(t or "", add_special_tokens=False).ids + [2]) for i, t, _ in rows)
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.ids) for r in got) == want
     assert [r.doc_id for r in got] == [None if i < 0 else i for i, _ in want]
