@@ -2,74 +2,115 @@
 
 Iterative quantisation turns the principal axes of a sample so that the signs of
 the turned coordinates are balanced and close to the vectors. Each vector's code
-is cut into blocks, one table per block, so codes that differ in fewer bits than
-there are blocks meet in some table. Vectors that meet are compared by cosine.
+is cut into blocks, one table per block. A vector stands in a table under its own block
+and under the one with its least certain bit turned, so codes that differ in fewer bits than
+there are blocks always meet, and most that differ in more. Vectors that meet are compared by cosine.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from orderlens.llm.components import components
 from orderlens.llm.runs import runs
 from orderlens.session import materialize
 
-# The rotation is learned from this many vectors at most; every vector is indexed.
+# Rotations are learned from this many vectors at most; every vector is indexed.
 FIT_ROWS = 20_000
-# A code has up to 64 bits in 4 tables: vectors at 0.98 differ in about 4 bits at worst, copies with noise in 0 to 2.
-TABLES = 4
+# A code has 64 bits in 4 tables: vectors at 0.98 differ in about 4 bits, copies with noise in 0 to 2.
+BITS, TABLES = 64, 4
+WIDTH = BITS // TABLES
 # Vectors compared at once; a larger bucket is dealt over pairs of tiles.
 TILE_ROWS = 1024
 
 
 def learn_codes(sample: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """(centre, projection) whose signs are the code bits of a vector."""
+    """(centre, projection) whose signs are the code bits of a unit vector.
+
+    Vectors of fewer components than bits get several rotations. A sample of no more vectors
+    than components is too small to learn from and gives random directions.
+    """
+    length, rng = sample.shape[1], np.random.default_rng(7)
+    if len(sample) <= length:
+        return np.zeros(length), rng.normal(size=(length, BITS))
     centre = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(np.cov(sample - centre, rowvar=False).reshape(sample.shape[1], -1))
-    axes = axes[:64].T
-    turned = (sample - centre) @ axes
-    rotation = np.linalg.qr(np.random.default_rng(7).normal(size=(axes.shape[1],) * 2))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(turned @ rotation > 0, 1.0, -1.0).T @ turned)
-        rotation = (left @ right).T
-    return centre, axes @ rotation
-
-
-def _units(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and which rows have one; others stay zero."""
-    out, good = np.zeros((len(column), length)), np.zeros(len(column), bool)
-    sizes = column.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False)
-    right = np.flatnonzero(sizes == length)
-    if len(right) and length:
-        out[right] = column.take(pa.array(right)).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
-        with np.errstate(all="ignore"):
-            norms = np.sqrt((out * out).sum(axis=1))
-            good = np.isfinite(norms) & (norms > 0)
-            out = np.where(good[:, None], out / np.where(good, norms, 1)[:, None], 0.0)
-    return out, good
-
-
-def _tile_links(ids: np.ndarray, counts: np.ndarray, units: np.ndarray, codes: np.ndarray, table: np.ndarray,
-                side: np.ndarray, at_least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    _, _, axes = np.linalg.svd(np.cov(sample - centre, rowvar=False).reshape(length, -1))
+    axes = axes[:BITS].T
+    turned, turns = (sample - centre) @ axes, []
+    for _ in range(-(-BITS // axes.shape[1])):
+        rotation = np.linalg.qr(rng.normal(size=(axes.shape[1],) * 2))[0]
+        for _ in range(rounds):
+            left, _, right = np.linalg.svd(np.where(turned @ rotation > 0, 1.0, -1.0).T @ turned)
+            rotation = (left @ right).T
+        turns.append(axes @ rotation)
+    return centre, np.hstack(turns)[:, :BITS]
+
+
+def unit_vectors(flat: np.ndarray, length: int) -> np.ndarray:
+    """Unit vectors in double precision of finite vectors in a row; zero vectors stay zero."""
+    out = flat.reshape(-1, length).astype(float)
+    # The greatest component is brought to 1 first, so that no square overflows or vanishes.
+    for size in (lambda x: np.abs(x).max(axis=1), lambda x: np.sqrt((x * x).sum(axis=1))):
+        norms = size(out)
+        out /= np.where(norms > 0, norms, 1)[:, None]
+    return out
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(">u8").astype(np.uint64).view(np.int64).ravel()
+
+
+def code_pairs(units: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(code, the code with the least certain bit of each block turned) per vector."""
+    values = (units - centre) @ projection
+    bits = values > 0
+    turned = bits.copy()
+    unsure = np.abs(values).reshape(-1, TABLES, WIDTH).argmin(axis=2) + np.arange(TABLES) * WIDTH
+    turned[np.arange(len(bits))[:, None], unsure] ^= True
+    return _packed(bits), _packed(turned)
+
+
+def _blocks(codes: np.ndarray) -> np.ndarray:
+    """The block of each table, one column a table."""
+    shifts = np.arange(BITS - WIDTH, -1, -WIDTH).astype(np.uint64)
+    return (codes.view(np.uint64)[:, None] >> shifts) & np.uint64((1 << WIDTH) - 1)
+
+
+def _met_before(own: np.ndarray, turned: np.ndarray, a: np.ndarray, b: np.ndarray, table: int, bits: int) -> np.ndarray:
+    """Which pairs of the vectors ``a`` and ``b`` also meet in an earlier table, or in this one under a smaller block."""
+    other = np.where(own[:, table] == bits, turned[:, table], own[:, table])
+    met = (other[a][:, None] == other[b][None, :]) & (other[a] < bits)[:, None]
+    for t in range(table):
+        for left in (own, turned):
+            for right in (own, turned):
+                met |= left[a, t][:, None] == right[b, t][None, :]
+    return met
+
+
+def _tile_links(rows: pa.Table, at_least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per vector of a tile pair: id, linked vectors met here first, and one linked id of its component."""
+    ids, counts, code, turned, side = (rows.column(k).to_numpy() for k in ("same", "copies", "code", "turned", "side"))
+    table, bits, length = (rows.column(k)[0].as_py() for k in ("table", "bits", "length"))
+    units = unit_vectors(rows.column("embedding").combine_chunks().flatten().to_numpy(), length)
     split = side[0] != 0
     a = np.flatnonzero(side == 1) if split else np.arange(len(ids))
     b = np.flatnonzero(side == 2) if split else a
     near = units[a] @ units[b].T >= at_least
     if not split:
         np.fill_diagonal(near, False)
-    for earlier in range(int(table[0])):
-        near &= codes[a, earlier][:, None] != codes[b, earlier][None, :]
-    linked = np.zeros(len(ids), np.int64)
-    linked[a] = near @ counts[b]
-    if split:
-        linked[b] = counts[a] @ near
-    lowest = np.arange(len(ids))
-    while near.size and near.any():
+    linked, lowest = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    if near.any():
+        near &= ~_met_before(_blocks(code), _blocks(turned), a, b, table, bits)
+        linked[a] = near @ counts[b]
+        if split:
+            linked[b] = counts[a] @ near
+    while near.any():
         new = lowest.copy()
         new[a] = np.minimum(new[a], np.where(near, lowest[b][None, :], len(ids)).min(axis=1))
         new[b] = np.minimum(new[b], np.where(near, new[a][:, None], len(ids)).min(axis=0))
@@ -84,72 +125,59 @@ def vector_links(vectors: DataFrame, at_least: float = 0.98) -> DataFrame:
 
     Vectors link when their labels are equal and their cosine, in double precision, is
     ``at_least`` or more. n_links counts the other vectors linked directly, component_id
-    is the smallest vec_id reachable, kept tells whether that is the vector itself. A
-    vector that is null, zero, of another length than most, or holds a null or non-finite
+    is the smallest vec_id reachable, kept tells whether that is the vector itself. Vectors
+    of different lengths never link. A vector that is null, empty, zero, or holds a null or non-finite
     component links with nothing; neither does one without a label. Repeated rows are
     vectors of their own. Other columns are ignored.
     """
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
-                          F.col("embedding").cast("array<double>").alias("embedding"))
+                          F.col("embedding").cast(kind).alias("embedding"))
     usable = rows.where("label is not null and size(embedding) > 0 and not exists(embedding, x -> x is null "
                         "or isnan(x) or abs(x) = double('infinity'))")
     # Copies are compared once; the group carries their number.
     groups = materialize(usable.groupBy(F.xxhash64("label", "embedding").alias("same"))
                          .agg(F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
                               F.first("embedding").alias("embedding")), "vectors")
-    sample = [r.embedding for r in groups.orderBy("same").limit(FIT_ROWS).select("embedding").collect()]
-    lengths = [len(x) for x in sample]
-    length = max(set(lengths), key=lambda n: (lengths.count(n), n), default=1)
-    fit = np.array([x for x in sample if len(x) == length], float).reshape(-1, length)
-    fit = fit / np.maximum(np.sqrt((fit * fit).sum(axis=1, keepdims=True)), 1e-300)
-    centre, projection = learn_codes(fit) if len(fit) > 1 and length > 1 else (np.zeros(length), np.eye(length)[:, :64])
+    sample: dict[int, list] = defaultdict(list)
+    for row in groups.orderBy("same").limit(FIT_ROWS).select("embedding").collect():
+        sample[len(row.embedding)].append(row.embedding)
+    learned = {n: learn_codes(unit_vectors(np.array(own), n)) for n, own in sample.items() if len(own) > n}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, good = _units(batch.column(3), length)
-            bits = np.zeros((len(good), 64), np.uint8)
-            bits[:, :projection.shape[1]] = (units - centre) @ projection > 0
-            codes = np.packbits(bits, axis=1).view(np.uint64).byteswap().view(np.int64).ravel()
-            kept = np.flatnonzero(good)
-            units = units[kept]
-            flat = pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1) * length, pa.int32()), pa.array(units.ravel()))
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(kept)) for c in batch.columns[:3]),
-                                              pa.array(codes[kept]), flat], ["same", "copies", "label", "code", "unit"])
-
-    coded = materialize(groups.select("same", "copies", "label", "embedding")
-                        .mapInArrow(encode, "same long, copies long, label string, code long, unit array<double>"), "codes")
-    width = 64 // TABLES
-    block = lambda table: F.expr(f"shiftrightunsigned(code, 64 - ({table} + 1) * {width}) & {(1 << width) - 1}L")
-    keys = coded.select("same", "label", F.posexplode(F.array(*[block(t) for t in range(TABLES)])).alias("table", "bits"))
-    sizes = (keys.groupBy("label", "table", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            lengths = batch.column("length").to_numpy()
+            for n in np.unique(lengths).tolist():
+                own = batch.take(pa.array(np.flatnonzero(lengths == n)))
+                units = unit_vectors(own.column("embedding").flatten().to_numpy(), n)
+                codes = code_pairs(units, *(learned.get(n) or learn_codes(np.empty((0, n)))))
+                out = pa.RecordBatch.from_arrays([*own.columns, *map(pa.array, codes)], [*own.schema.names, "code", "turned"])
+                yield out.filter(pa.array(units.any(axis=1)))
+
+    coded = materialize(groups.select("same", "copies", "label", F.size("embedding").alias("length"), "embedding")
+                        .mapInArrow(encode, f"same long, copies long, label string, length int, embedding {kind}, code long, turned long"), "codes")
+    key = lambda code, t: F.struct(F.lit(t).alias("table"), F.expr(f"shiftrightunsigned({code}, {BITS - (t + 1) * WIDTH}) & {(1 << WIDTH) - 1}L").alias("bits"))
+    keys = (coded.select("same", "label", "length", F.explode(F.array(*[key(code, t) for t in range(TABLES) for code in ("code", "turned")])).alias("key"))
+            .select("same", "label", "length", "key.*"))
+    bucket = ["label", "length", "table", "bits"]
+    sizes = (keys.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .withColumn("tiles", F.ceil(F.col("n") / TILE_ROWS)))
-    dealt = keys.join(sizes, ["label", "table", "bits"]).withColumn("tile", F.pmod(F.xxhash64("same"), "tiles"))
+    dealt = keys.join(sizes, bucket).withColumn("tile", F.pmod(F.xxhash64("same"), "tiles"))
     # Each pair of tiles meets once. side: 0 for a tile with itself, else 1 and 2.
     dealt = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-             .select("same", "table", F.expr("case when tile = other then 0 when tile < other then 1 else 2 end").alias("side"),
-                     F.xxhash64("label", "table", "bits", F.least("tile", "other"), F.greatest("tile", "other")).alias("bucket")))
-    met = dealt.join(coded.select("same", "copies", "code", "unit"), "same")
+             .select("same", "table", "bits", F.expr("case when tile = other then 0 when tile < other then 1 else 2 end").alias("side"),
+                     F.xxhash64(*bucket, F.least("tile", "other"), F.greatest("tile", "other")).alias("bucket")))
+    met = dealt.join(coded.select("same", "copies", "length", "code", "turned", "embedding"), "same")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | None:
-            if rows.num_rows < 2:
-                return None
-            same, copies, code, table = (rows.column(k).to_numpy() for k in ("same", "copies", "code", "table"))
-            blocks = np.stack([(code.view(np.uint64) >> np.uint64(64 - (t + 1) * width)) & np.uint64((1 << width) - 1)
-                               for t in range(TABLES)], axis=1)
-            units = rows.column("unit").combine_chunks().flatten().to_numpy().reshape(-1, length)
-            side = rows.column("side").to_numpy()
-            ids, linked, lowest = _tile_links(same, copies, units, blocks, table, side, at_least)
-            hit = linked > 0
-            return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(linked[hit]), pa.array(lowest[hit])],
-                                              ["a", "linked", "b"])
-
         for rows in runs(batches, "bucket"):
-            if (out := links(rows)) is not None:
-                yield out
+            if rows.num_rows > 1:
+                ids, linked, lowest = _tile_links(rows, at_least)
+                hit = linked > 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[hit]) for x in (ids, linked, lowest)], ["a", "linked", "b"])
 
     found = materialize(met.repartition("bucket").sortWithinPartitions("bucket")
-                        .select("bucket", "same", "copies", "code", "table", "side", "unit")
+                        .select("bucket", "same", "copies", "length", "code", "turned", "table", "bits", "side", "embedding")
                         .mapInArrow(compare, "a long, linked long, b long"), "links")
     linked = found.groupBy(F.col("a").alias("same")).agg(F.sum("linked").alias("linked"))
     grouped = components(found.select("a", "b")).withColumnRenamed("node", "same")
