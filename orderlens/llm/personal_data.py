@@ -1,7 +1,8 @@
 """Personal data in texts, from fixed forms and from labelers that vote on less certain numbers.
 
 Addresses, card and phone numbers of fixed forms are always reported. Other numbers are
-candidates. A form, a list of cue words and the place in the text each vote on a candidate.
+candidates. A form, a list of cue words, a gazetteer of given names and the place in the text
+each vote on a candidate.
 Expectation-maximisation over all candidates estimates how reliable each voter is, and from
 the resulting probabilities a naive Bayes classifier of spans is trained. Texts are only
 touched by Spark's own expressions; the estimates work on counts of a few vote patterns.
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from math import prod
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from orderlens.llm.spans import span_report
 from orderlens.session import materialize
@@ -32,27 +33,19 @@ FORM = r"^(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}
 CUES = r"(?i)\b(?:phone|tel|telephone|telefon|mobile|mobil|cell|fax|call|contact|ssn|passport|account|konto|iban|card|tarjeta|carte)\b[^0-9]{0,20}$"
 PLACE = r"(?:^|[\s:;,(])$"
 
-VOTERS = ("form", "cue", "place")
+# Given names: one shortly before a number makes it likelier to be that person's.
+GIVEN_NAMES = (
+    "Alice", "Ana", "Andrea", "Andrew", "Anna", "Anne", "Antonio", "Barbara", "Carlos", "Carmen", "Charles", "Christine", "Claire", "Daniel",
+    "David", "Elena", "Elizabeth", "Emily", "Emma", "Eva", "Francisco", "Hans", "Isabel", "James", "Jane", "Jean", "Jennifer", "John", "Jorge",
+    "Joseph", "Juan", "Julia", "Karen", "Klaus", "Laura", "Linda", "Lucas", "Luis", "Marie", "Maria", "Mark", "Martin", "Mary", "Michael",
+    "Miguel", "Monika", "Nicolas", "Patricia", "Paul", "Pedro", "Peter", "Petra", "Philippe", "Pierre", "Richard", "Robert", "Sabine", "Sarah",
+    "Sofia", "Sophie", "Stefan", "Susan", "Thomas", "Ursula", "William", "Wolfgang")
+
+VOTERS = ("form", "cue", "name", "place")
 # A candidate is reported from this probability on.
 SURE = 0.9
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` with start, end and the 40 characters before, from the pieces between them."""
-    kind = "array<struct<start: bigint, end: bigint, match: string, before: string>>"
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"), F.right(part["gap"], F.lit(40)).alias("before"))
-        return F.when(part["match"].isNull(), state).otherwise(
-            F.struct(end.cast("long").alias("at"), F.array_append(state["spans"], span.cast(kind[6:-1])).alias("spans")))
-
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("spans"))
-    return F.aggregate(parts, none, add, lambda state: state["spans"])
-
-
 def _valid(kind: str, match: Column) -> Column:
     digits = F.regexp_replace(match, "[^0-9]", "")
     if kind == "ip":
@@ -92,45 +85,76 @@ def _estimate(counts: dict[tuple, float], rounds: int = 50) -> dict[tuple, float
 
 
 def _classifier(rows: list) -> dict[tuple, float]:
-    """Probability per (votes, digits, separator), trained on the voters' estimate. ``rows``: form, cue, place, digits, separator, n."""
+    """Probability per (votes, digits, separator), trained on the voters' estimate. ``rows``: the votes, digits, separator, n."""
     votes: dict[tuple, float] = defaultdict(float)
     for r in rows:
-        votes[tuple(r[:3])] += r.n
+        votes[tuple(r[:len(VOTERS)])] += r.n
     chance = _estimate(votes)
     weight: dict[tuple, float] = defaultdict(lambda: 0.5)
     total = {True: 1.0, False: 1.0}
     for r in rows:
-        for truth, p in ((True, chance[tuple(r[:3])]), (False, 1 - chance[tuple(r[:3])])):
+        for truth, p in ((True, chance[tuple(r[:len(VOTERS)])]), (False, 1 - chance[tuple(r[:len(VOTERS)])])):
             total[truth] += p * r.n
-            for k, value in enumerate(r[:5]):
+            for k, value in enumerate(r[:-1]):
                 weight[k, value, truth] += p * r.n
     out = {}
     for r in rows:
-        yes, no = (total[t] * prod(weight[k, v, t] / (total[t] + 1) for k, v in enumerate(r[:5])) for t in (True, False))
-        out[tuple(r[:5])] = yes / (yes + no)
+        yes, no = (total[t] * prod(weight[k, v, t] / (total[t] + 1) for k, v in enumerate(r[:-1])) for t in (True, False))
+        out[tuple(r[:-1])] = yes / (yes + no)
     return out
 
 
+VOTES = "struct<form: boolean, cue: boolean, name: boolean, place: boolean, digits: int, separator: string>"
+
+
+def _votes(match: Column, before: Column) -> Column:
+    """What the voters and the classifier look at in a candidate and the 40 characters before it."""
+    names = F.arrays_overlap(F.split(before, "[^A-Za-z]+"), F.array(*map(F.lit, GIVEN_NAMES)))
+    return F.struct(match.rlike(FORM).alias("form"), before.rlike(CUES).alias("cue"), names.alias("name"), before.rlike(PLACE).alias("place"),
+                    F.least(F.length(F.regexp_replace(match, "[^0-9]", "")), F.lit(17)).alias("digits"),
+                    F.regexp_extract(match, "[ ().-]", 0).alias("separator")).cast(VOTES)
+
+
+def _matches(kind: str, pattern: str) -> Column:
+    """Matches of ``pattern`` in text order: kind, characters since the match before, length, whether it is valid, and votes on a number."""
+    parts = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))
+    votes = lambda p: _votes(p["match"], F.right(p["gap"], F.lit(40))) if kind == "number" else F.lit(None).cast(VOTES)
+    return F.transform(F.filter(parts, lambda p: p["match"].isNotNull()), lambda p: F.struct(
+        F.lit(kind).alias("kind"), F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("length"), _valid(kind, p["match"]).alias("valid"),
+        votes(p).alias("votes")))
+
+
+def _located(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, base (spans of fixed forms) and numbers (candidates that overlap none of them).
+
+    A match's place is the sum of all lengths before it. Matches are rows, so that these sums
+    take time in proportion to the text; a text without a match keeps one row without a kind.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    none = F.array(F.lit(None).cast(f"struct<kind: string, gap: int, length: int, valid: boolean, votes: {VOTES}>"))
+    found = (rows.select("row", "doc_id", F.posexplode(F.concat(none, *[_matches(k, p) for k, p in {**PATTERNS, "number": NUMBER}.items()])).alias("at", "m"))
+             .select("row", "doc_id", "at", "m.*").repartition("row"))
+    end = F.sum(F.col("gap").cast("long") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("at"))
+    found = found.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("kind is null or valid")
+    fixed = F.col("kind") != "number"
+    along, back = Window.partitionBy("row").orderBy("start", "at"), Window.partitionBy("row").orderBy(F.desc("start"), F.desc("at"))
+    found = (found.withColumn("ended", F.max(F.when(fixed, F.col("end"))).over(along.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("next", F.min(F.when(fixed, F.col("start"))).over(back.rowsBetween(Window.unboundedPreceding, -1))))
+    apart = (F.coalesce("ended", "start") <= F.col("start")) & (F.coalesce("next", "end") >= F.col("end"))
+    return found.groupBy("row", "doc_id").agg(
+        F.collect_list(F.when(fixed, F.struct("start", "end", "kind"))).alias("base"),
+        F.collect_list(F.when(~fixed & apart, F.struct("start", "end", "votes.*"))).alias("numbers")).drop("row")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id and its spans, array of (start, end, kind), in code points with the end exclusive.
 
     Kinds email, ip, card and phone are fixed forms; number is a candidate that the classifier is sure of and
     that overlaps none of them. Null texts are empty. Every row gives one row; other columns are ignored.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    fixed = lambda kind: F.transform(F.filter(_located(F.col("text"), PATTERNS[kind]), lambda s: _valid(kind, s["match"])),
-                                     lambda s: F.struct(s["start"], s["end"], F.lit(kind).alias("kind")))
-    digits = lambda s: F.length(F.regexp_replace(s["match"], "[^0-9]", ""))
-    voted = F.transform(_located(F.col("text"), NUMBER), lambda s: F.struct(
-        s["start"], s["end"], s["match"].rlike(FORM).alias("form"), s["before"].rlike(CUES).alias("cue"), s["before"].rlike(PLACE).alias("place"),
-        F.least(digits(s), F.lit(17)).alias("digits"), F.regexp_extract(s["match"], "[ ().-]", 0).alias("separator")))
-    found = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-             .select("doc_id", F.concat(F.when(F.col("text").contains("@"), fixed("email")).otherwise(F.array()), fixed("ip"),
-                                        fixed("card"), F.when(F.col("text").contains("+"), fixed("phone")).otherwise(F.array())).alias("base"),
-                     voted.alias("numbers")))
-    apart = F.filter("numbers", lambda n: ~F.exists("base", lambda b: (b["start"] < n["end"]) & (n["start"] < b["end"])))
-    found = materialize(found.select("doc_id", "base", apart.alias("numbers")), "spans")
-    columns = ["form", "cue", "place", "digits", "separator"]
+    found = materialize(_located(docs), "spans")
+    columns = [*VOTERS, "digits", "separator"]
     rows = (found.select(F.explode("numbers").alias("s")).groupBy(*[F.col(f"s.{c}").alias(c) for c in columns])
             .agg(F.count(F.lit(1)).alias("n")).collect())
     sure = [F.struct(*map(F.lit, key)) for key, p in _classifier(rows).items() if p >= SURE]

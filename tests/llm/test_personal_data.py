@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
+import orderlens.llm.personal_data as P
 from orderlens.llm.personal_data import find_personal_data, personal_data_report
 
 
@@ -48,3 +50,31 @@ def test_voters_agree_on_announced_numbers(spark):
     found = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(found[i] == ["number"] for i in range(40)) and not any(found[100 + i] for i in range(200))
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_time_follows_the_length_of_a_text(spark):
+    """16 times the numbers take far less than 256 times as long; places far into a text are right."""
+    def seconds(n):
+        text = "1.2.3.4 x 5550101234 " * n + "+1 555 010 9999"
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        find_personal_data(docs).collect()
+        begin = time.monotonic()
+        spans = [(s.kind, text[s.start:s.end]) for s in find_personal_data(docs).first().spans]
+        assert spans.count(("ip", "1.2.3.4")) == n and spans.count(("phone", "+1 555 010 9999")) == 1
+        assert {s for k, s in spans if k == "number"} <= {"5550101234"}
+        return time.monotonic() - begin
+
+    assert seconds(32_000) < 40 * seconds(2_000)
+
+
+def test_numbers_apart_from_fixed_forms(spark, monkeypatch):
+    monkeypatch.setattr(P, "SURE", 0.0)  # so that every candidate is reported
+    rng = random.Random(4)
+    pieces = ["5550 1012 34", "10.0.0.255", "4111 1111 1111 1111", "+1 (555) 010-9999", "5550101234@b.c", " ", " ", "x", ",", "\n", "(030) 555 0101"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for doc_id, spans in find_personal_data(docs).collect():
+        base = [span for found in plain(texts[doc_id]).values() for span in found]
+        numbers = [m.span() for m in re.finditer(P.NUMBER, texts[doc_id])]
+        assert sorted((s.start, s.end) for s in spans if s.kind == "number") == [
+            (a, b) for a, b in numbers if not any(c < b and a < d for c, d in base)]
