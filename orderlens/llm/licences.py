@@ -36,13 +36,25 @@ TAG = "spdx license identifier"
 _TOKEN = re.compile(r"(?:[^\S\n]|[:\"'])*(\(|\)|[A-Za-z0-9][A-Za-z0-9.+-]*)")
 _RANK = {"or": 1, "and": 2, "with": 3}
 
+# Identifiers of one word.
+SINGLE = ("0bsd", "aal", "afmparse", "antlr-pd", "beerware", "bittorrent", "bzip2", "caldera", "cc0", "cube", "curl", "doc", "dotseqn", "dsdp", "eudatagrid",
+          "fair", "ftl", "giftware", "glide", "glulxe", "hpnd", "icu", "ijg", "imagemagick", "info-zip", "intel", "ipa", "isc", "jasper", "json",
+          "latex2e", "libpng", "libtiff", "linux-openib", "miros", "mit", "mitnfa", "motosoto", "mup", "naumen", "ncsa", "net-snmp", "netcdf",
+          "ngpl", "nokia", "noweb", "ntp", "openssl", "php", "plexus", "postgresql", "psfrag", "psutils", "python", "qhull", "ruby", "sendmail",
+          "sleepycat", "tcl", "unlicense", "vim", "w3c", "wtfpl", "x11", "xnet", "xerox", "xpp", "zed", "zlib")
+# Longer identifiers start with a family, end with a version such as 2.0, or are exceptions or names of a project's own.
+FAMILIES = ("agpl", "apache", "artistic", "bsd", "cc", "cddl", "cecill", "epl", "eupl", "gfdl", "gpl", "lgpl", "mit", "mpl", "ofl", "osl")
+_IDENTIFIER = re.compile(rf"(?:{'|'.join(map(re.escape, SINGLE))})\+?|(?:{'|'.join(FAMILIES)})-[a-z0-9.+-]+|(?:licenseref|documentref|additionref)-[a-z0-9.-]+"
+                         r"|[a-z][a-z0-9.-]*-v?[0-9]+\.[0-9]+[a-z0-9.+-]*|[a-z0-9][a-z0-9.-]*-(?:exception|note)[a-z0-9.-]*")
+
 
 def parse_expression(text: str, at: int = 0) -> tuple[frozenset[str], float] | None:
     """(identifiers, freedom) of the licence expression that starts at ``at`` and ends with its line at the latest; None if there is none.
 
     AND binds tighter than OR, WITH tightest. Freedom is 1 where a reader may
     choose between licences, else 0.9; an exception after WITH belongs to the
-    licence before it. A tail that does not continue the expression ends it.
+    licence before it. A tail that does not continue the expression ends it, and so does a word
+    that has not the form of an identifier.
     """
     values: list[tuple[frozenset[str], float]] = []
     waiting: list[str] = []
@@ -60,7 +72,7 @@ def parse_expression(text: str, at: int = 0) -> tuple[frozenset[str], float] | N
         if operand_next:
             if token == "(":
                 waiting.append(token)
-            elif token == ")" or token in _RANK:
+            elif not _IDENTIFIER.fullmatch(token):
                 break
             else:
                 values.append((frozenset([token]), 0.9))
