@@ -11,20 +11,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 5
-RULES_A_ROUND = 2500
+# Rules made from one count of all pairs; the next count sees what they changed.
+RULES_A_ROUND = 1 << 14
 # A pair must save more than its rule costs.
 LEAST_COUNT = 8
-# Pairs are counted in every COUNTED_STRIDE-th block of symbols; they are replaced everywhere.
-COUNTED_STRIDE, BLOCK = 4, 4096
 
 # Slots of the table that finds a pair's rule.
 SLOT_BITS = 17
 
 
-def symbol_type(base: int) -> type:
-    """The smallest type for ids below ``base`` and the rules' symbols."""
-    return np.uint16 if base + ROUNDS * RULES_A_ROUND <= 1 << 16 else np.uint32
+def symbol_type(symbols: int) -> type:
+    """The smallest type for symbols below ``symbols``."""
+    return np.uint16 if symbols <= 1 << 16 else np.uint32
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -34,8 +32,6 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
 
 def _frequent(pairs: np.ndarray) -> np.ndarray:
     """The most frequent pairs, at most one per slot of the lookup table."""
-    if len(pairs) > COUNTED_STRIDE * BLOCK * 4:
-        pairs = pairs[:len(pairs) // BLOCK * BLOCK].reshape(-1, BLOCK)[::COUNTED_STRIDE].ravel()
     ordered = np.sort(pairs)
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     counts = np.diff(np.append(first, len(ordered)))
@@ -83,22 +79,18 @@ class Grammar:
 
 def compress(ids: np.ndarray, offsets: np.ndarray, base: int) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """(grammar, symbols, offsets of the documents among them) of documents' ids; all ids are below ``base``."""
-    kind = symbol_type(base)
-    wide = np.uint32 if kind is np.uint16 else np.uint64
-    half = wide(8 * np.dtype(kind).itemsize)
+    kind, wide, half = np.uint32, np.uint64, np.uint64(32)
     symbols = ids.astype(kind)
     last = np.zeros(len(ids), bool)
     last[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = True
     grammar, top = Grammar(base, np.empty(0, kind), np.empty(0, kind), np.empty(0, np.int64)), base
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(wide) << half) | symbols[1:]
         best = _frequent(pairs[~last[:-1]])
         if not len(best):
             break
         # Empty slots name the first rule; the comparison with its pair sorts them out.
-        table = np.zeros(1 << SLOT_BITS, np.uint16)
+        table = np.zeros(1 << SLOT_BITS, np.uint32)
         table[_slot(best)] = np.arange(len(best))
         rule = table[_slot(pairs)]
         hit = np.flatnonzero((best[rule] == pairs) & ~last[:-1])
@@ -115,6 +107,8 @@ def compress(ids: np.ndarray, offsets: np.ndarray, base: int) -> tuple[Grammar,
         grammar = Grammar(base, np.concatenate([grammar.left, a]), np.concatenate([grammar.right, b]),
                           np.concatenate([grammar.lengths, grammar.sizes(a) + grammar.sizes(b)]))
         top += len(best)
+    small = symbol_type(top)
+    grammar.left, grammar.right, symbols = grammar.left.astype(small), grammar.right.astype(small), symbols.astype(small)
     ends = np.zeros(len(offsets), np.int64)
     ends[1:][np.diff(offsets) > 0] = np.flatnonzero(last) + 1
     return grammar, symbols, np.maximum.accumulate(ends)

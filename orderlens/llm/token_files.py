@@ -87,9 +87,9 @@ class Shard:
     """One row of a token file; decodes any of its documents."""
 
     def __init__(self, row: dict):
-        kind = symbol_type(row["base"])
-        self.grammar = Grammar(row["base"], np.frombuffer(row["left"], kind), np.frombuffer(row["right"], kind),
-                               np.frombuffer(row["lengths"], np.int64))
+        lengths = np.frombuffer(row["lengths"], np.int64)
+        kind = symbol_type(row["base"] + len(lengths))
+        self.grammar = Grammar(row["base"], np.frombuffer(row["left"], kind), np.frombuffer(row["right"], kind), lengths)
         self.symbols = np.frombuffer(row["symbols"], kind)
         self.offsets = row["offsets"]
 
