@@ -126,6 +126,12 @@ def test_board_of_a_folder(spark, data_root):
     assert board_rows(live_order_board(spark, f"{data_root}/odd")) == plain_board(f"{data_root}/odd")
 
 
+def test_board_of_a_feed_stored_as_several_files(spark, data_root, tmp_path):
+    envelopes = spark.read.parquet(f"{data_root}/odd/feed_envelopes.parquet")
+    envelopes.repartition(3).write.parquet(str(tmp_path / "feed_envelopes.parquet"))
+    assert board_rows(live_order_board(spark, str(tmp_path))) == plain_board(f"{data_root}/odd")
+
+
 def test_board_over_stops_late_and_replayed_pages(spark, data_root, tmp_path):
     folder, feed, work = f"{data_root}/sf0.001", tmp_path / "feed", str(tmp_path / "work")
     feed.mkdir()
